@@ -8,7 +8,11 @@ them is a DataFrame-to-DataFrame function that can be reused on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
 
+from shopstar.operators import carts as _carts
+from shopstar.operators.dimensions import build_dim_date as _build_dim_date
+from shopstar.operators.keys import dense_index as _dense_index
 from shopstar.plans import reports
 from shopstar.plans.warehouse import Warehouse
 
@@ -108,3 +112,60 @@ def filtered_recent_orders(spark: SparkSession, root: str, category: str = repor
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_revenue_share(reports.category_performance(_wh(spark, root)))
+
+
+# -- building blocks of the load ---------------------------------------------------
+
+def dedupe_carts(spark: SparkSession, root: str) -> DataFrame:
+    return _carts.dedupe_carts(_wh(spark, root).feeds.carts)
+
+
+def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return _build_dim_date(spark)
+
+
+def build_dim_user(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).dim_user
+
+
+def build_dim_product(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).dim_product
+
+
+def build_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).fact_orders
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+
+    def keyed(feed: DataFrame, entity: str) -> DataFrame:
+        first = feed.groupBy("id").agg(_F.min("batch_id").alias("first_batch_id"))
+        return _dense_index(first, ["first_batch_id", "id"], "surrogate_key").select(
+            _F.lit(entity).alias("entity"), "id", "surrogate_key")
+
+    return keyed(w.feeds.users, "user").unionByName(keyed(w.feeds.products, "product"))
+
+
+def resolve_orders(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _carts.resolve_orders(w.kept_carts, w.dim_user)
+
+
+def assign_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return _carts.assign_discounts(_wh(spark, root).kept_carts)
+
+
+def explode_cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _carts.explode_cart_lines(w.kept_carts, w.dim_user, w.dim_product)
+
+
+def price_lines(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _carts.price_lines(_carts.explode_cart_lines(w.kept_carts, w.dim_user, w.dim_product),
+                              _carts.assign_discounts(w.kept_carts))
+
+
+def order_backfill(spark: SparkSession, root: str, cycles: int = 100) -> DataFrame:
+    return _carts.order_backfill(_wh(spark, root).kept_carts, cycles=cycles)

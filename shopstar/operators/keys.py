@@ -5,12 +5,19 @@ range-partitioned on the ordering columns and sorted within each partition;
 ``monotonically_increasing_id`` then encodes (partition index, position),
 and a table with one count per partition (bounded by the partition count,
 so safe to broadcast) turns positions into global offsets.
+
+The counts and the numbering must see the same partitions. A range
+exchange samples its bounds each time it runs, so the numbered rows are
+persisted (memory, spilling to disk) and both branches read that one
+materialisation. A lost cached block is recomputed from the same shuffle
+output, whose partitioner is fixed, so recovery keeps the numbering.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +43,7 @@ def dense_index(df: DataFrame, order_cols: Sequence[str | Column], out_col: str,
         .withColumn("_dense_row", F.monotonically_increasing_id())
         .withColumn("_dense_part", F.shiftright(F.col("_dense_row"), _POSITION_BITS))
         .withColumn("_dense_pos", F.col("_dense_row").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = ranged.groupBy("_dense_part").agg(F.count(F.lit(1)).alias("_dense_n"))
     before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
