@@ -12,6 +12,7 @@ from pyspark.sql import functions as _F
 
 from shopstar.operators import carts as _carts
 from shopstar.operators.dimensions import build_dim_date as _build_dim_date
+from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
 from shopstar.plans import reports
 from shopstar.plans.warehouse import Warehouse
@@ -169,3 +170,41 @@ def price_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def order_backfill(spark: SparkSession, root: str, cycles: int = 100) -> DataFrame:
     return _carts.order_backfill(_wh(spark, root).kept_carts, cycles=cycles)
+
+
+# -- data quality ------------------------------------------------------------------
+
+def quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.quality_checks(_wh(spark, root).lines())
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.quality_summary(_wh(spark, root).lines())
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _quality.constraint_violations(w.dim_date, w.dim_user_wide, w.dim_product_wide,
+                                          w.numbered_lines(wide=True))
+
+
+def quarantine_cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _quality.quarantine_cart_lines(w.kept_carts, w.dim_user, w.dim_product)
+
+
+def orphan_cart_references(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _quality.orphan_cart_references(w.kept_carts, w.feeds.users, w.feeds.products)
+
+
+def user_geo_validation(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.user_geo_validation(_wh(spark, root).feeds.users)
+
+
+def product_price_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.product_price_parse_errors(_wh(spark, root).feeds.products)
+
+
+def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.normalize_categories(_wh(spark, root).feeds.products)

@@ -15,8 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators.carts import build_fact_orders, dedupe_carts, fact_lines
-from shopstar.operators.dimensions import build_dim_date, build_dim_product, build_dim_user
+from shopstar.operators.carts import FACT_COLUMNS, dedupe_carts, fact_lines, with_line_ids
+from shopstar.operators.dimensions import (
+    build_dim_date, build_dim_product, build_dim_user, conform_dim_product, conform_dim_user,
+)
 from shopstar.sources.feeds import Feeds
 
 
@@ -39,13 +41,23 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return build_dim_date(self.spark)
 
+    @cached_property
+    def dim_user_wide(self) -> DataFrame:
+        """The user dimension before narrowing coordinates to DECIMAL(10,6)."""
+        return build_dim_user(self.feeds.users, wide=True)
+
+    @cached_property
+    def dim_product_wide(self) -> DataFrame:
+        """The product dimension before narrowing price and rating."""
+        return build_dim_product(self.feeds.products, wide=True)
+
     @cached_property
     def dim_user(self) -> DataFrame:
-        return build_dim_user(self.feeds.users)
+        return conform_dim_user(self.dim_user_wide)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self.feeds.products)
+        return conform_dim_product(self.dim_product_wide)
 
     @cached_property
     def kept_carts(self) -> DataFrame:
@@ -70,4 +82,11 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return build_fact_orders(self.kept_carts, self.dim_user, self.dim_product)
+        """The fact table with a dense ``order_line_id`` in (order_id, line_no) order."""
+        return self.numbered_lines().select(*FACT_COLUMNS)
+
+    def numbered_lines(self, wide: bool = False, cart_cols: Sequence[str] = ()) -> DataFrame:
+        """Fact lines with ``order_line_id``; ``wide`` keeps unbounded money for checks."""
+        lines = fact_lines(self.kept_carts, self.dim_user, self.dim_product,
+                           user_cols=("user_id",), cart_cols=cart_cols, wide=wide)
+        return with_line_ids(lines)

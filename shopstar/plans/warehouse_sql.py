@@ -29,14 +29,16 @@ def title_case_sql(expr: str) -> str:
     )
 
 
-def mean_sql(expr: str, src_scale: int, out_scale: int) -> str:
+def mean_sql(expr: str, src_scale: int, out_scale: int, count: str | None = None) -> str:
     """Exact mean of a decimal column with ``src_scale`` digits, rounded half
-    away from zero to ``out_scale`` digits; NULL over no values."""
+    away from zero to ``out_scale`` digits; NULL over no values. ``count``
+    replaces the default divisor ``count(expr)``."""
     digits = max(src_scale, out_scale)
+    n = count or f"count({expr})"
     num = f"CAST(sum({expr}) * {10 ** digits} AS HUGEINT)"
-    den = f"(count({expr}) * {10 ** (digits - out_scale)})"
+    den = f"({n} * {10 ** (digits - out_scale)})"
     return (
-        f"CASE WHEN count({expr}) = 0 THEN NULL ELSE "
+        f"CASE WHEN {n} = 0 THEN NULL ELSE "
         f"CAST(sign({num}) * ((2 * abs({num}) + {den}) // (2 * {den})) AS DECIMAL(38,0)) "
         f"* {10 ** -out_scale:.{out_scale}f} END"
     )
