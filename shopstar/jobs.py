@@ -12,9 +12,10 @@ from pyspark.sql import functions as _F
 
 from shopstar.operators import carts as _carts
 from shopstar.operators.dimensions import build_dim_date as _build_dim_date
+from shopstar.operators import history as _history
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
-from shopstar.plans import reports
+from shopstar.plans import analytics, reports
 from shopstar.plans.warehouse import Warehouse
 
 
@@ -208,3 +209,76 @@ def product_price_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
     return _quality.normalize_categories(_wh(spark, root).feeds.products)
+
+
+# -- history ---------------------------------------------------------------------
+
+def user_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return _history.user_change_history(_wh(spark, root).feeds.users)
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _history.product_price_changes(_wh(spark, root).feeds.products)
+
+
+def as_of_line_prices(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return _history.as_of_line_prices(w.lines(cart_cols=["batch_id"]), w.feeds.products)
+
+
+# -- analytics -------------------------------------------------------------------
+
+def revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_running_total(analytics.monthly(_wh(spark, root)))
+
+
+def revenue_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_yoy_growth(analytics.monthly(_wh(spark, root)))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cohort_retention(_wh(spark, root))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_vs_returning_customers(_wh(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return analytics.top_products_per_category(_wh(spark, root), k)
+
+
+def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_by_city(_wh(spark, root))
+
+
+def revenue_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_by_weekday(_wh(spark, root))
+
+
+def duplicate_user_emails(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_user_emails(_wh(spark, root).dim_user)
+
+
+def discount_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.discount_mix_by_month(_wh(spark, root))
+
+
+def late_cart_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_cart_arrivals(_wh(spark, root).feeds.carts)
+
+
+def monthly_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_revenue_restatement(_wh(spark, root))
+
+
+def customer_order_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_order_intervals(_wh(spark, root))
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.frequently_bought_together(_wh(spark, root))
+
+
+def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_sensitivity(_wh(spark, root))
