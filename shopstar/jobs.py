@@ -16,6 +16,8 @@ from shopstar.operators import history as _history
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
 from shopstar.plans import analytics, reports
+from shopstar.sources import api as _api
+from shopstar.sources.feeds import read_table as _read_table
 from shopstar.plans.warehouse import Warehouse
 
 
@@ -282,3 +284,21 @@ def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.price_sensitivity(_wh(spark, root))
+
+
+# -- the REST fetch log -------------------------------------------------------------
+
+def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return _api.fetch_outcomes(_read_table(spark, root, "api_responses"))
+
+
+def parse_product_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return _api.parse_product_bodies(_read_table(spark, root, "api_responses")).rows
+
+
+def parse_user_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return _api.parse_user_bodies(_read_table(spark, root, "api_responses")).rows
+
+
+def parse_cart_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return _api.parse_cart_bodies(_read_table(spark, root, "api_responses")).rows

@@ -7,6 +7,8 @@ jobs expect (AQE with skew-join splitting, UTC session time, no UI).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins at runtime (broadcasting a
@@ -49,16 +51,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write there. A session
-    without the setting is refused rather than given a machine-local folder.
+    Jobs that write tables or keep streaming state put them there. When the
+    setting is absent a local-mode session gets a fresh folder of its own
+    (as in tests); a cluster session without it is refused, since a
+    machine-local folder would not be shared by the executors.
     """
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        local_dir = tempfile.mkdtemp(prefix="shopstar-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", local_dir)
+        spark.sparkContext.setCheckpointDir(local_dir)
+        return local_dir
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
