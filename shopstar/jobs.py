@@ -15,7 +15,7 @@ from shopstar.operators.dimensions import build_dim_date as _build_dim_date
 from shopstar.operators import history as _history
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
-from shopstar.plans import analytics, reports
+from shopstar.plans import analytics, loads, reports
 from shopstar.sources import api as _api
 from shopstar.sources.feeds import read_table as _read_table
 from shopstar.plans.warehouse import Warehouse
@@ -302,3 +302,40 @@ def parse_user_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_cart_bodies(spark: SparkSession, root: str) -> DataFrame:
     return _api.parse_cart_bodies(_read_table(spark, root, "api_responses")).rows
+
+
+# -- loading the warehouse ------------------------------------------------------------
+
+UPSERT_CUTOFF = 20250101
+
+
+def upsert_dim_user(spark: SparkSession, root: str, cutoff: int = UPSERT_CUTOFF) -> DataFrame:
+    return loads.upsert_dim_user(loads.fresh_store(spark, "upsert-user"), _wh(spark, root).feeds.users, cutoff)
+
+
+def upsert_dim_product(spark: SparkSession, root: str, cutoff: int = UPSERT_CUTOFF) -> DataFrame:
+    return loads.upsert_dim_product(loads.fresh_store(spark, "upsert-product"), _wh(spark, root).feeds.products,
+                                    cutoff)
+
+
+def append_fact_orders(spark: SparkSession, root: str, cutoff: int = UPSERT_CUTOFF) -> DataFrame:
+    return loads.append_fact_orders(loads.fresh_store(spark, "append"), _wh(spark, root).feeds, cutoff)
+
+
+def fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    return loads.fact_layout(loads.fresh_store(spark, "layout"), _wh(spark, root).lines())
+
+
+def warehouse_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    return loads.warehouse_batch_load(loads.fresh_store(spark, "batch"), _wh(spark, root).feeds)
+
+
+def staged_publish(spark: SparkSession, root: str) -> DataFrame:
+    return loads.staged_publish(loads.fresh_store(spark, "publish"), _wh(spark, root).feeds)
+
+
+def warehouse_sql(spark: SparkSession, root: str, sql: str = loads.DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+    w = _wh(spark, root)
+    loads.register_views({"dim_date": w.dim_date, "dim_user": w.dim_user, "dim_product": w.dim_product,
+                          "fact_orders": w.fact_orders})
+    return spark.sql(sql)

@@ -64,9 +64,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        local_dir = tempfile.mkdtemp(prefix="shopstar-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", local_dir)
-        spark.sparkContext.setCheckpointDir(local_dir)
-        return local_dir
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopstar-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
