@@ -114,6 +114,16 @@ class WarehouseStore:
                 .orderBy(F.desc("version")).limit(1).collect())
         return rows[0].asDict() if rows else None
 
+    def record_batches(self, table: str, batch_ids: list[int]) -> None:
+        """Record extraction runs applied to ``table`` (one commit row each, one write)."""
+        now = dt.datetime.now()
+        latest = self._latest(table)
+        version = (latest["version"] + 1) if latest else 1
+        rows = [(table, version, "", None, int(b), 0, now) for b in batch_ids]
+        if rows:
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._commits_path)
+
     def recorded_batches(self, table: str) -> DataFrame:
         """Batch ids already committed to ``table``."""
         return self.commits().where((F.col("table_name") == table) & F.col("batch_id").isNotNull()).select(
