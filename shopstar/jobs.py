@@ -13,6 +13,8 @@ from pyspark.sql import functions as _F
 from shopstar.operators import carts as _carts
 from shopstar.operators.dimensions import build_dim_date as _build_dim_date
 from shopstar.operators import history as _history
+from shopstar.operators import models as _models
+from shopstar.operators import sketches as _sketches
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
 from shopstar.plans import analytics, loads, reports
@@ -339,3 +341,35 @@ def warehouse_sql(spark: SparkSession, root: str, sql: str = loads.DEFAULT_WAREH
     loads.register_views({"dim_date": w.dim_date, "dim_user": w.dim_user, "dim_product": w.dim_product,
                           "fact_orders": w.fact_orders})
     return spark.sql(sql)
+
+
+# -- sketches ----------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _sketches.approx_distinct_customers_by_month(_wh(spark, root).lines())
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _sketches.approx_order_value_quantiles(_wh(spark, root).lines())
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return _sketches.approx_top_products(_wh(spark, root).lines())
+
+
+# -- models ------------------------------------------------------------------------
+
+def user_geo_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    w = _wh(spark, root)
+    ok = _quality.user_geo_validation(w.feeds.users).where(_F.col("status") == "ok").select("user_id")
+    points = w.dim_user.join(ok, "user_id", "left_semi").select("user_id", "lat", "lng")
+    return _models.user_geo_clusters(points, k)
+
+
+def category_from_text(spark: SparkSession, root: str) -> DataFrame:
+    predictions, _ = _models.category_from_text(_wh(spark, root).dim_product)
+    return predictions
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _models.customer_rfm_scores(_wh(spark, root).lines())

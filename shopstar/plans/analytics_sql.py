@@ -127,3 +127,9 @@ SELECT category, count(*) AS products, avg(units) AS avg_units,
             ELSE corr(CAST(price AS DOUBLE), CAST(units AS DOUBLE)) END AS corr_price_units
 FROM pp GROUP BY 1
 """)
+
+APPROX_TOP_PRODUCTS_SQL = with_warehouse("""
+SELECT product_id, CAST(sum(quantity) AS DOUBLE) AS est_units
+FROM lines GROUP BY 1
+HAVING sum(quantity) >= 0.01 * (SELECT sum(quantity) FROM lines)
+""")
