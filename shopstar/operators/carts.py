@@ -33,16 +33,21 @@ FACT_COLUMNS = [
 ]
 
 _KEPT_FIELDS = ["userId", "date", "products", "batch_id", "extracted_at"]
+# What the fact needs of a kept cart.
+LINE_FIELDS = ("userId", "date", "products", "batch_id")
 
 
-def dedupe_carts(carts: DataFrame, with_arrival: bool = False) -> DataFrame:
+def dedupe_carts(carts: DataFrame, with_arrival: bool = False,
+                 fields: Sequence[str] = tuple(_KEPT_FIELDS)) -> DataFrame:
     """One row per cart id: the copy with the greatest batch_id, plus delivery counts.
 
     ``copies`` counts every input row of the id, ``first_batch_id`` is its
     smallest batch. With ``with_arrival`` the smallest ``extracted_at`` of
-    the id is added as ``first_extracted_at``.
+    the id is added as ``first_extracted_at``. ``fields`` names the columns
+    of the kept copy to carry; the scan reads only those, since column
+    pruning cannot look inside the picked struct.
     """
-    kept = F.max_by(F.struct(*[F.col(c) for c in _KEPT_FIELDS]), "batch_id")
+    kept = F.max_by(F.struct(*[F.col(c) for c in fields]), "batch_id")
     aggs = [
         kept.alias("kept"),
         F.count(F.lit(1)).alias("copies"),
@@ -51,7 +56,7 @@ def dedupe_carts(carts: DataFrame, with_arrival: bool = False) -> DataFrame:
     if with_arrival:
         aggs.append(F.min("extracted_at").alias("first_extracted_at"))
     out = carts.groupBy("id").agg(*aggs)
-    cols = ["id"] + [F.col(f"kept.{c}").alias(c) for c in _KEPT_FIELDS] + ["copies", "first_batch_id"]
+    cols = ["id"] + [F.col(f"kept.{c}").alias(c) for c in fields] + ["copies", "first_batch_id"]
     if with_arrival:
         cols.append("first_extracted_at")
     return out.select(*cols)

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators.carts import FACT_COLUMNS, dedupe_carts, fact_lines, with_line_ids
+from shopstar.operators.carts import FACT_COLUMNS, LINE_FIELDS, dedupe_carts, fact_lines, with_line_ids
 from shopstar.operators.dimensions import (
     build_dim_date, build_dim_product, build_dim_user, conform_dim_product, conform_dim_user,
 )
@@ -62,7 +62,7 @@ class Warehouse:
     @cached_property
     def kept_carts(self) -> DataFrame:
         """One row per cart id, its latest delivery."""
-        return dedupe_carts(self.feeds.carts)
+        return dedupe_carts(self.feeds.carts, fields=LINE_FIELDS)
 
     def lines(self, user_cols: Sequence[str] = (), product_cols: Sequence[str] = (),
               cart_cols: Sequence[str] = ()) -> DataFrame:
