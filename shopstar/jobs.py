@@ -180,11 +180,11 @@ def order_backfill(spark: SparkSession, root: str, cycles: int = 100) -> DataFra
 # -- data quality ------------------------------------------------------------------
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.quality_checks(_wh(spark, root).lines())
+    return _quality.quality_checks(_wh(spark, root).lines(keyed=True))
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.quality_summary(_wh(spark, root).lines())
+    return _quality.quality_summary(_wh(spark, root).lines(keyed=True))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -62,9 +62,14 @@ def dedupe_carts(carts: DataFrame, with_arrival: bool = False,
     return out.select(*cols)
 
 
+def _keys(dim: DataFrame, key: str) -> list[str]:
+    """The surrogate key column of a dimension, when it carries one."""
+    return [key] if key in dim.columns else []
+
+
 def _known_user_carts(kept_carts: DataFrame, dim_user: DataFrame,
                       user_cols: Sequence[str] = ()) -> DataFrame:
-    users = dim_user.select(F.col("user_id").alias("userId"), "user_key", *user_cols)
+    users = dim_user.select(F.col("user_id").alias("userId"), *_keys(dim_user, "user_key"), *user_cols)
     return kept_carts.join(users, "userId", "inner")
 
 
@@ -99,7 +104,7 @@ def _exploded(carts_with_users: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def _priced_products(dim_product: DataFrame, product_cols: Sequence[str] = ()) -> DataFrame:
     return dim_product.where(F.col("price").isNotNull()).select(
-        "product_id", "product_key", F.col("price").alias("unit_price"), *product_cols
+        "product_id", *_keys(dim_product, "product_key"), F.col("price").alias("unit_price"), *product_cols
     )
 
 
@@ -145,22 +150,26 @@ def fact_lines(kept_carts: DataFrame, dim_user: DataFrame, dim_product: DataFram
     The discount tier is computed in place from the cart id (no join), and
     extra dimension attributes named in ``user_cols``/``product_cols`` ride
     along the joins that resolve the keys, so reports need no second join.
+    Dimensions without surrogate keys (joined on their natural ids) give
+    lines without ``user_key``/``product_key``, which saves the keying work
+    for reports that never show a key.
     ``cart_cols`` carries columns of the kept cart (such as its batch).
     With ``wide`` the quantity and money keep their unbounded values, for
     constraint checks; otherwise they take the fact's declared types.
     """
     carts = _known_user_carts(kept_carts, dim_user, user_cols)
     tier = discount_tier_index(F.col("id"))
+    ukey, pkey = _keys(dim_user, "user_key"), _keys(dim_product, "product_key")
     carts = carts.select(
         F.col("id").alias("order_id"),
-        "user_key",
+        *ukey,
         *user_cols,
         *cart_cols,
         F.to_date("date").alias("order_date"),
         discount_pct_for(tier).alias("discount_pct"),
         "products",
     )
-    carry = ["order_id", "user_key", *user_cols, *cart_cols, "order_date", "discount_pct"]
+    carry = ["order_id", *ukey, *user_cols, *cart_cols, "order_date", "discount_pct"]
     lines = _exploded(carts, carry).where(F.col("product_id").isNotNull())
     lines = lines.join(_priced_products(dim_product, product_cols), "product_id", "inner")
     quantity = F.coalesce(F.col("raw_quantity"), F.lit(1)).cast("int")
@@ -182,7 +191,7 @@ def fact_lines(kept_carts: DataFrame, dim_user: DataFrame, dim_product: DataFram
     return lines.select(
         "order_id", "line_no",
         date_key(F.col("order_date")).alias("date_key"),
-        "user_key", "product_key", "order_date",
+        *ukey, *pkey, "order_date",
         typed["quantity"].alias("quantity"),
         "unit_price", "discount_pct",
         typed["discount_amt"].alias("discount_amt"),

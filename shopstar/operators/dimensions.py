@@ -157,22 +157,28 @@ def product_rows_wide(products: DataFrame) -> DataFrame:
     )
 
 
-def conform_dim_user(wide_keyed: DataFrame) -> DataFrame:
-    return wide_keyed.select(
-        *[c for c in DIM_USER_COLUMNS if c not in ("lat", "lng")],
-        narrow(F.col("lat"), 10, 6).alias("lat"),
-        narrow(F.col("lng"), 10, 6).alias("lng"),
-    ).select(*DIM_USER_COLUMNS)
-
-
-def conform_dim_product(wide_keyed: DataFrame) -> DataFrame:
-    return wide_keyed.select(
-        "product_key", "product_id", "title",
-        narrow(F.col("price"), 10, 2).alias("price"),
-        "category", "description", "image_url",
-        narrow(F.col("rating"), 3, 1).alias("rating"),
-        "rating_count",
-    )
+def conform_dim_user(wide: DataFrame) -> DataFrame:
+    """Narrow coordinates to DECIMAL(10,6); keeps ``user_key`` when present."""
+    cols = [c for c in DIM_USER_COLUMNS if c in wide.columns]
+    narrowed = {"lat": narrow(F.col("lat"), 10, 6), "lng": narrow(F.col("lng"), 10, 6)}
+    return wide.select(*[narrowed.get(c, F.col(c)).alias(c) for c in cols])
+
+
+def conform_dim_product(wide: DataFrame) -> DataFrame:
+    """Narrow price and rating to their declared types; keeps ``product_key`` when present."""
+    cols = [c for c in DIM_PRODUCT_COLUMNS if c in wide.columns]
+    narrowed = {"price": narrow(F.col("price"), 10, 2), "rating": narrow(F.col("rating"), 3, 1)}
+    return wide.select(*[narrowed.get(c, F.col(c)).alias(c) for c in cols])
+
+
+def user_rows(users: DataFrame) -> DataFrame:
+    """The user dimension's rows without surrogate keys (joins on ``user_id``)."""
+    return conform_dim_user(user_rows_wide(users))
+
+
+def product_rows(products: DataFrame) -> DataFrame:
+    """The product dimension's rows without surrogate keys (joins on ``product_id``)."""
+    return conform_dim_product(product_rows_wide(products))
 
 
 def with_first_seen_keys(rows: DataFrame, id_col: str, key_col: str) -> DataFrame:

@@ -25,7 +25,7 @@ def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
     """One HLL sketch of buying customers per month (first day of the month)."""
     return (lines.where(F.col("order_date").isNotNull())
             .groupBy(F.trunc("order_date", "month").alias("month_start"))
-            .agg(F.hll_sketch_agg("user_key", HLL_LG_K).alias("sketch")))
+            .agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch")))
 
 
 def estimate(sketches: DataFrame) -> DataFrame:

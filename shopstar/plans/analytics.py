@@ -51,12 +51,12 @@ def _month_start(col: str = "order_date") -> F.Column:
 def cohort_retention(w: Warehouse) -> DataFrame:
     """Customers of each first-order-month cohort active in each later month."""
     activity = (w.lines().where(F.col("order_date").isNotNull())
-                .select("user_key", _month_start().alias("month")).distinct())
-    cohorts = activity.groupBy("user_key").agg(F.min("month").alias("cohort_month"))
+                .select("user_id", _month_start().alias("month")).distinct())
+    cohorts = activity.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     offset = ((F.year("month") - F.year("cohort_month")) * 12
               + F.month("month") - F.month("cohort_month")).cast("int")
-    active = activity.join(cohorts, "user_key").groupBy("cohort_month", offset.alias("month_offset")).agg(
+    active = activity.join(cohorts, "user_id").groupBy("cohort_month", offset.alias("month_offset")).agg(
         F.count(F.lit(1)).alias("active_customers"))
     return active.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "cohort_size", "active_customers",
@@ -67,10 +67,10 @@ def cohort_retention(w: Warehouse) -> DataFrame:
 def new_vs_returning_customers(w: Warehouse) -> DataFrame:
     """Per month: first-time versus returning customers and their revenue."""
     user_month = (w.lines().where(F.col("order_date").isNotNull())
-                  .groupBy("user_key", _month_start().alias("month_start"))
+                  .groupBy("user_id", _month_start().alias("month_start"))
                   .agg(F.sum("revenue").alias("revenue")))
-    firsts = user_month.groupBy("user_key").agg(F.min("month_start").alias("first_month"))
-    flagged = user_month.join(firsts, "user_key").withColumn(
+    firsts = user_month.groupBy("user_id").agg(F.min("month_start").alias("first_month"))
+    flagged = user_month.join(firsts, "user_id").withColumn(
         "is_new", F.col("month_start") == F.col("first_month"))
     zero = F.lit(0).cast("decimal(22,2)")
     return flagged.groupBy("month_start").agg(
@@ -100,7 +100,7 @@ def top_products_per_category(w: Warehouse, k: int = 5) -> DataFrame:
 def revenue_by_city(w: Warehouse) -> DataFrame:
     """Customers, orders, units and revenue per stored customer city."""
     return w.lines(user_cols=["city"]).groupBy("city").agg(
-        F.count_distinct("user_key").alias("customers"),
+        F.count_distinct("user_id").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
@@ -168,8 +168,8 @@ def monthly_revenue_restatement(w: Warehouse) -> DataFrame:
 def customer_order_intervals(w: Warehouse) -> DataFrame:
     """Days between each customer's consecutive orders."""
     orders = (w.lines().where(F.col("order_date").isNotNull())
-              .select("user_key", "user_id", "order_id", "order_date").distinct())
-    seq = sequence_within(orders, "user_key", ["order_date", "order_id"], "order_seq",
+              .select("user_id", "order_id", "order_date").distinct())
+    seq = sequence_within(orders, "user_id", ["order_date", "order_id"], "order_seq",
                           previous=["order_date"])
     return seq.select("user_id", "order_id", "order_date", "order_seq",
                       F.datediff("order_date", "prev_order_date").cast("int").alias("days_since_previous"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shopstar.operators.carts import FACT_COLUMNS, LINE_FIELDS, dedupe_carts, fact_lines, with_line_ids
 from shopstar.operators.dimensions import (
-    build_dim_date, build_dim_product, build_dim_user, conform_dim_product, conform_dim_user,
+    build_dim_date, build_dim_product, build_dim_user, conform_dim_product, conform_dim_user, product_rows,
+    user_rows,
 )
 from shopstar.sources.feeds import Feeds
 
@@ -59,15 +60,29 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return conform_dim_product(self.dim_product_wide)
 
+    @cached_property
+    def user_rows(self) -> DataFrame:
+        """Dimension rows without surrogate keys, for reports joined on natural ids."""
+        return user_rows(self.feeds.users)
+
+    @cached_property
+    def product_rows(self) -> DataFrame:
+        return product_rows(self.feeds.products)
+
     @cached_property
     def kept_carts(self) -> DataFrame:
         """One row per cart id, its latest delivery."""
         return dedupe_carts(self.feeds.carts, fields=LINE_FIELDS)
 
     def lines(self, user_cols: Sequence[str] = (), product_cols: Sequence[str] = (),
-              cart_cols: Sequence[str] = ()) -> DataFrame:
-        """Fact lines (no line id) with extra dimension attributes carried along."""
-        return fact_lines(self.kept_carts, self.dim_user, self.dim_product,
+              cart_cols: Sequence[str] = (), keyed: bool = False) -> DataFrame:
+        """Fact lines (no line id) with extra dimension attributes carried along.
+
+        With ``keyed`` the lines carry ``user_key`` and ``product_key`` from
+        the keyed dimensions; otherwise they join on natural ids only.
+        """
+        users, products = (self.dim_user, self.dim_product) if keyed else (self.user_rows, self.product_rows)
+        return fact_lines(self.kept_carts, users, products,
                           user_cols=("user_id", *user_cols), product_cols=product_cols,
                           cart_cols=cart_cols)
 

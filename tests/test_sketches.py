@@ -12,11 +12,11 @@ def test_distinct_customers_within_five_percent_and_mergeable(spark, data_dir):
     lines = Warehouse.from_root(spark, f"{data_dir}/sf0.01").lines()
     dated = lines.where(F.col("order_date").isNotNull())
     exact = {r.m: r.n for r in dated.groupBy(F.trunc("order_date", "month").alias("m")).agg(
-        F.count_distinct("user_key").alias("n")).collect()}
+        F.count_distinct("user_id").alias("n")).collect()}
     sk = sketches.monthly_customer_sketches(lines).cache()
     for r in sketches.estimate(sk).collect():
         assert abs(r.est_customers - exact[r.month_start]) <= 0.05 * exact[r.month_start]
-    total = dated.select("user_key").distinct().count()
+    total = dated.select("user_id").distinct().count()
     merged = sketches.estimate_union(sk).collect()[0].est_customers
     assert abs(merged - total) <= 0.05 * total
 
