@@ -17,7 +17,7 @@ from shopstar.operators import models as _models
 from shopstar.operators import sketches as _sketches
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
-from shopstar.plans import analytics, loads, reports
+from shopstar.plans import analytics, incremental, loads, reports
 from shopstar.sources import api as _api
 from shopstar.sources.feeds import read_table as _read_table
 from shopstar.plans.warehouse import Warehouse
@@ -325,7 +325,7 @@ def append_fact_orders(spark: SparkSession, root: str, cutoff: int = UPSERT_CUTO
 
 
 def fact_layout(spark: SparkSession, root: str) -> DataFrame:
-    return loads.fact_layout(loads.fresh_store(spark, "layout"), _wh(spark, root).lines())
+    return loads.fact_layout(loads.fresh_store(spark, "layout"), _wh(spark, root).lines(keyed=True))
 
 
 def warehouse_batch_load(spark: SparkSession, root: str) -> DataFrame:
@@ -373,3 +373,11 @@ def category_from_text(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return _models.customer_rfm_scores(_wh(spark, root).lines())
+
+
+def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.incremental_batch_load(loads.fresh_store(spark, "incremental"), _wh(spark, root).feeds)
+
+
+def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return _build_dim_date(spark)

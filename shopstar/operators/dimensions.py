@@ -65,14 +65,16 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
     )
 
 
-def _fold_versions(feed: DataFrame, early: dict[str, Column], late: dict[str, Column]) -> DataFrame:
+def _fold_versions(feed: DataFrame, early: dict[str, Column], late: dict[str, Column],
+                   keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per id: first batch, fields of the earliest and of the latest version.
 
-    Rows equal in (id, batch_id) are copies, so the picks are unique.
+    Rows equal in (id, batch_id) are copies, so the picks are unique. With
+    ``keys=("id", "batch_id")`` every version is cleaned on its own.
     """
     early_struct = F.struct(*[c.alias(n) for n, c in early.items()])
     late_struct = F.struct(*[c.alias(n) for n, c in late.items()])
-    return feed.groupBy("id").agg(
+    return feed.groupBy(*keys).agg(
         F.min("batch_id").alias("first_batch_id"),
         F.min_by(early_struct, "batch_id").alias("early"),
         F.max_by(late_struct, "batch_id").alias("late"),
@@ -101,7 +103,7 @@ def parse_price(text: Column) -> Column:
     )
 
 
-def user_rows_wide(users: DataFrame) -> DataFrame:
+def user_rows_wide(users: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Cleaned user rows, one per id, before keys and declared precision."""
     folded = _fold_versions(
         users,
@@ -115,6 +117,7 @@ def user_rows_wide(users: DataFrame) -> DataFrame:
             "lng": F.col("address.geolocation.long"),
         },
         late={"email": F.col("email"), "city": F.col("address.city"), "phone": F.col("phone")},
+        keys=keys,
     )
     return folded.select(
         F.col("first_batch_id"),
@@ -132,7 +135,7 @@ def user_rows_wide(users: DataFrame) -> DataFrame:
     )
 
 
-def product_rows_wide(products: DataFrame) -> DataFrame:
+def product_rows_wide(products: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Cleaned product rows, one per id, before keys and declared precision."""
     folded = _fold_versions(
         products,
@@ -143,6 +146,7 @@ def product_rows_wide(products: DataFrame) -> DataFrame:
             "image": F.col("image"),
         },
         late={"price": F.col("price"), "rate": F.col("rating.rate"), "count": F.col("rating.count")},
+        keys=keys,
     )
     return folded.select(
         F.col("first_batch_id"),

@@ -159,6 +159,8 @@ SELECT id, userId, date, products, batch_id, extracted_at, copies, first_batch_i
 FROM ({KEPT_CARTS_SQL})
 """
 
+BUILD_DIM_DATE_SQL = f"SELECT * FROM ({DIM_DATE_SQL})"
+
 BUILD_DIM_USER_SQL = f"SELECT * FROM ({DIM_USER_SQL})"
 
 BUILD_DIM_PRODUCT_SQL = f"SELECT * FROM ({DIM_PRODUCT_SQL})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -87,3 +88,27 @@ def test_a_load_breaking_a_constraint_publishes_nothing(spark):
     result = {r.table_name: r.published for r in loads.warehouse_batch_load(s, bad, report=lambda t: None).collect()}
     assert not any(result.values())
     assert s.read("fact_orders").count() == before and s.read("dim_product").count() == 3
+
+
+def test_incremental_load_resumes_without_reloading_a_run(spark):
+    from shopstar.plans import incremental
+
+    products = [product(1, price="10.00", batch=20240101), product(2, title="t" * 201, batch=20240101),
+                product(2, title="short", price="5.00", batch=20240103), product(1, price="12.00", batch=20240102)]
+    users = [user(5, batch=20240101), user(6, batch=20240102)]
+    carts = [cart(100, 5, [(1, 1), (2, 1)], batch=20240101), cart(101, 6, [(1, 2)], batch=20240102),
+             cart(102, 5, [(2, 3), (1, 1)], batch=20240103), cart(100, 5, [(1, 9)], batch=20240103)]
+    feeds = make_feeds(spark, products, users, carts)
+    whole = store(spark)
+    one_go = {r.batch_id: tuple(r)[1:] for r in incremental.incremental_batch_load(whole, feeds, 1).collect()}
+    stopped = store(spark)
+    stopped.create_missing()
+    incremental.load_chunk(stopped, feeds, 20240101, 20240101)  # a run that stopped after its first chunk
+    resumed = {r.batch_id: tuple(r)[1:] for r in incremental.incremental_batch_load(stopped, feeds, 1).collect()}
+    assert resumed == one_go
+    assert one_go[20240101][:4] == (1, 1, 1, 1)      # product 2 set aside, cart 100 keeps only product 1
+    assert one_go[20240102][1] == 0 and one_go[20240102][3] == 1
+    assert one_go[20240103][1] == 1 and one_go[20240103][3] == 2   # product 2 inserted, cart 100 not reloaded
+    prices = {r.order_id: r.unit_price for r in whole.read("fact_orders").collect() if r.product_key == 1}
+    assert prices[100] == Decimal("10.00") and prices[101] == Decimal("12.00")
+    assert whole.read("fact_orders").count() == 4
