@@ -122,7 +122,7 @@ def duplicate_user_emails(dim_user: DataFrame) -> DataFrame:
     users = dim_user.where(F.col("email") != "").select("email", "user_id")
     shared = users.groupBy("email").agg(F.count_distinct("user_id").alias("users_sharing")).where(
         F.col("users_sharing") >= 2)
-    return users.join(shared, "email").select("email", "user_id", "users_sharing").distinct()
+    return users.join(shared, "email").select("email", "user_id", "users_sharing")
 
 
 def discount_mix_by_month(w: Warehouse) -> DataFrame:

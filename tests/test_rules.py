@@ -159,7 +159,7 @@ def test_fact_lines_follow_the_cart_rules(shop):
 
 
 def test_quality_rules_fire_on_dirty_lines(shop):
-    report = {r.check: (r.violations, r.status) for r in quality.quality_checks(Warehouse(shop).lines()).collect()}
+    report = {r.check: (r.violations, r.status) for r in quality.quality_checks(Warehouse(shop).lines(keyed=True)).collect()}
     assert report["Zero quantity rows"] == (1, "WARN")
     assert report["Negative revenue rows"] == (1, "WARN")
     assert report["Missing user keys"] == (0, "OK")
