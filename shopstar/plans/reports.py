@@ -65,31 +65,59 @@ def revenue_by_category(w: Warehouse) -> DataFrame:
     )
 
 
+def per_product(w: Warehouse) -> DataFrame:
+    """Line measures per product id: units, revenue, discount sum and count.
+
+    Aggregating on the narrow id first keeps catalogue text out of the
+    line-level shuffle; attributes join onto one row per product after.
+    """
+    return w.lines().groupBy("product_id").agg(
+        F.sum("quantity").alias("_units"), F.sum("revenue").alias("_revenue"),
+        F.sum("discount_pct").alias("_disc_sum"), F.count("discount_pct").alias("_disc_n"))
+
+
+def _with_product_attrs(w: Warehouse, cols: list[str]) -> DataFrame:
+    return per_product(w).join(w.product_rows.select("product_id", *cols), "product_id", "inner")
+
+
 def product_revenue(w: Warehouse) -> DataFrame:
     """Per product with its catalogue attributes: units, revenue, mean discount."""
     attrs = ["title", "category", "price", "rating", "rating_count"]
     return (
-        w.lines(product_cols=attrs)
-        .groupBy("product_id", *attrs)
-        .agg(units().alias("units_sold"), revenue_sum().alias("total_revenue"),
-             mean("discount_pct", 1, "decimal(5,1)").alias("avg_discount_pct"))
+        _with_product_attrs(w, attrs)
+        .select("product_id", *attrs, F.col("_units").cast("bigint").alias("units_sold"),
+                F.col("_revenue").cast("decimal(22,2)").alias("total_revenue"),
+                exact_mean(F.col("_disc_sum"), F.col("_disc_n"), 1).cast("decimal(5,1)").alias("avg_discount_pct"))
         .orderBy(F.desc("total_revenue"), "product_id")
     )
 
 
-def _customer_lines(w: Warehouse, extra: tuple[str, ...] = ()) -> DataFrame:
-    lines = w.lines(user_cols=["first_name", "last_name", "email", "city", *extra])
-    return lines.withColumn("customer_name", full_name(F.col("first_name"), F.col("last_name")))
+def _per_attribute_set(w: Warehouse, keys: list[str]) -> DataFrame:
+    """Products merged by an attribute set (NULL equal to NULL), from per-product sums."""
+    return _with_product_attrs(w, keys).groupBy(*keys).agg(
+        F.sum("_units").cast("bigint").alias("units_sold"),
+        F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
+        exact_mean(F.sum("_disc_sum"), F.sum("_disc_n"), 1).cast("decimal(5,1)").alias("avg_discount"))
+
+
+def per_customer(w: Warehouse) -> DataFrame:
+    """Line measures per user id; names and contact details join on afterwards."""
+    return w.lines().groupBy("user_id").agg(
+        orders().alias("total_orders"), units().alias("_units"), revenue_sum().alias("lifetime_value"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+
+
+def _customer_attrs(w: Warehouse, cols: list[str]) -> DataFrame:
+    return w.user_rows.select("user_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
+                              *cols)
 
 
 def customer_summary(w: Warehouse) -> DataFrame:
     """Per customer: orders, units, lifetime value, first and last order date."""
     return (
-        _customer_lines(w)
-        .groupBy("user_id", "customer_name", "email", "city")
-        .agg(orders().alias("total_orders"), units().alias("units_bought"),
-             revenue_sum().alias("lifetime_value"),
-             F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+        per_customer(w).join(_customer_attrs(w, ["email", "city"]), "user_id", "inner")
+        .select("user_id", "customer_name", "email", "city", "total_orders",
+                F.col("_units").alias("units_bought"), "lifetime_value", "first_order", "last_order")
         .orderBy(F.desc("lifetime_value"), "user_id")
     )
 
@@ -110,9 +138,7 @@ def best_rated_products(w: Warehouse) -> DataFrame:
     """Units and revenue per (title, category, rating, review count), best rated first."""
     keys = ["title", "category", "rating", "rating_count"]
     return (
-        w.lines(product_cols=keys)
-        .groupBy(*keys)
-        .agg(units().alias("units_sold"), revenue_sum().alias("total_revenue"))
+        _per_attribute_set(w, keys).select(*keys, "units_sold", F.col("revenue").alias("total_revenue"))
         .orderBy(F.desc_nulls_first("rating"), F.desc("total_revenue"), "title", "category")
     )
 
@@ -190,10 +216,7 @@ PRODUCT_RANKING_KEYS = ["title", "category", "price", "rating", "rating_count"]
 def product_ranking(w: Warehouse) -> DataFrame:
     """Units, revenue and mean discount per product attribute set, best sellers first."""
     return (
-        w.lines(product_cols=PRODUCT_RANKING_KEYS)
-        .groupBy(*PRODUCT_RANKING_KEYS)
-        .agg(units().alias("units_sold"), revenue_sum().alias("revenue"),
-             mean("discount_pct", 1, "decimal(5,1)").alias("avg_discount"))
+        _per_attribute_set(w, PRODUCT_RANKING_KEYS)
         .orderBy(F.desc("revenue"), *[F.asc_nulls_first(c) for c in PRODUCT_RANKING_KEYS])
     )
 
@@ -201,10 +224,9 @@ def product_ranking(w: Warehouse) -> DataFrame:
 def customer_ltv(w: Warehouse) -> DataFrame:
     """Per customer: orders, units, lifetime value, last order and coordinates."""
     return (
-        _customer_lines(w, ("lat", "lng"))
-        .groupBy("user_id", "customer_name", "email", "city", "lat", "lng")
-        .agg(orders().alias("total_orders"), units().alias("units_bought"),
-             revenue_sum().alias("lifetime_value"), F.max("order_date").alias("last_order"))
+        per_customer(w).join(_customer_attrs(w, ["email", "city", "lat", "lng"]), "user_id", "inner")
+        .select("user_id", "customer_name", "email", "city", "lat", "lng", "total_orders",
+                F.col("_units").alias("units_bought"), "lifetime_value", "last_order")
         .orderBy(F.desc("lifetime_value"), "user_id")
     )
 
@@ -238,11 +260,7 @@ def discount_analysis(w: Warehouse) -> DataFrame:
 def rating_vs_revenue(w: Warehouse) -> DataFrame:
     """Units and revenue per (title, category, rating, price) for the scatter plot."""
     keys = ["title", "category", "rating", "price"]
-    return (
-        w.lines(product_cols=keys)
-        .groupBy(*keys)
-        .agg(units().alias("units_sold"), revenue_sum().alias("revenue"))
-    )
+    return _per_attribute_set(w, keys).select(*keys, "units_sold", "revenue")
 
 
 # -- page computations -------------------------------------------------------------
