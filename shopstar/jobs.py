@@ -377,7 +377,3 @@ def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental.incremental_batch_load(loads.fresh_store(spark, "incremental"), _wh(spark, root).feeds)
-
-
-def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _build_dim_date(spark)

@@ -91,9 +91,20 @@ class WarehouseStore:
 
     spark: SparkSession
     root: str
+    _log: list | None = None
 
     # -- commit log ----------------------------------------------------------------
 
+    def _entries(self) -> list[dict]:
+        """The commit log, read once; this store appends its own commits to it.
+
+        The single-writer assumption makes the in-memory copy exact, and
+        saves a Spark job per table lookup.
+        """
+        if self._log is None:
+            self._log = [r.asDict() for r in self.commits().collect()]  # one row per commit
+        return self._log
+
     @property
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -108,11 +119,15 @@ class WarehouseStore:
                 batch_id: int | None, rows: int) -> None:
         row = [(table, version, path, load_id, batch_id, rows, dt.datetime.now())]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_path)
+        self._remember(row)
+
+    def _remember(self, rows: list[tuple]) -> None:
+        names = [part.split(" ")[0] for part in COMMIT_SCHEMA.split(", ")]
+        self._entries().extend(dict(zip(names, r)) for r in rows)
 
     def _latest(self, table: str) -> dict | None:
-        rows = (self.commits().where(F.col("table_name") == table)
-                .orderBy(F.desc("version")).limit(1).collect())
-        return rows[0].asDict() if rows else None
+        mine = [e for e in self._entries() if e["table_name"] == table]
+        return max(mine, key=lambda e: e["version"]) if mine else None
 
     def record_batches(self, table: str, batch_ids: list[int]) -> None:
         """Record extraction runs applied to ``table`` (one commit row each, one write)."""
@@ -123,11 +138,13 @@ class WarehouseStore:
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._commits_path)
+            self._remember(rows)
 
     def recorded_batches(self, table: str) -> DataFrame:
         """Batch ids already committed to ``table``."""
-        return self.commits().where((F.col("table_name") == table) & F.col("batch_id").isNotNull()).select(
-            "batch_id").distinct()
+        ids = sorted({e["batch_id"] for e in self._entries()
+                      if e["table_name"] == table and e["batch_id"] is not None})
+        return self.spark.createDataFrame([(b,) for b in ids], "batch_id BIGINT")
 
     # -- tables --------------------------------------------------------------------
 
@@ -150,11 +167,10 @@ class WarehouseStore:
     def read(self, table: str) -> DataFrame:
         """The committed contents of ``table``."""
         if table == "fact_orders":
-            committed = self.commits().where(
-                (F.col("table_name") == "fact_orders") & F.col("load_id").isNotNull()).select("load_id")
+            loads = sorted({e["load_id"] for e in self._entries()
+                            if e["table_name"] == "fact_orders" and e["load_id"] is not None})
             fact = self.spark.read.schema(FACT_STORAGE_DDL).parquet(f"{self.root}/fact_orders")
-            return fact.join(F.broadcast(committed.distinct()), "load_id", "left_semi").select(
-                *_columns(FACT_ORDERS_DDL))
+            return fact.where(F.col("load_id").isin(loads)).select(*_columns(FACT_ORDERS_DDL))
         latest = self._latest(table)
         if latest is None:
             raise KeyError(f"table {table} has no committed version")

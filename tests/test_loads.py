@@ -106,6 +106,8 @@ def test_incremental_load_resumes_without_reloading_a_run(spark):
     incremental.load_chunk(stopped, feeds, 20240101, 20240101)  # a run that stopped after its first chunk
     resumed = {r.batch_id: tuple(r)[1:] for r in incremental.incremental_batch_load(stopped, feeds, 1).collect()}
     assert resumed == one_go
+    chunked = {r.batch_id: tuple(r)[1:] for r in incremental.incremental_batch_load(store(spark), feeds, 3).collect()}
+    assert chunked == one_go
     assert one_go[20240101][:4] == (1, 1, 1, 1)      # product 2 set aside, cart 100 keeps only product 1
     assert one_go[20240102][1] == 0 and one_go[20240102][3] == 1
     assert one_go[20240103][1] == 1 and one_go[20240103][3] == 2   # product 2 inserted, cart 100 not reloaded
