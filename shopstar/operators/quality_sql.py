@@ -88,3 +88,79 @@ FROM (SELECT id, arg_min_null(category, batch_id) AS raw_category FROM products
 GROUP BY raw_category
 """
 
+
+
+def _lengths(source: str, label: str, limits: dict[str, int]) -> str:
+    return "\n".join(
+        f"UNION ALL SELECT '{label}', 'max_length', '{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM {source}"
+        for c, n in limits.items())
+
+
+def _ranges(source: str, label: str, ranges: dict[str, tuple[str, int, int]]) -> str:
+    """``ranges`` maps a reported column name to (expression, precision, scale)."""
+    return "\n".join(
+        f"UNION ALL SELECT '{label}', 'numeric_range', '{c}', "
+        f"count(*) FILTER (WHERE {e} IS NOT NULL AND TRY_CAST({e} AS DECIMAL({p},{s})) IS NULL) FROM {source}"
+        for c, (e, p, s) in ranges.items())
+
+
+def _repeats(source: str, label: str, constraint: str, col: str, nulls: bool) -> str:
+    null_part = f" + count(*) FILTER (WHERE {col} IS NULL)" if nulls else ""
+    return (f"UNION ALL SELECT '{label}', '{constraint}', '{col}', "
+            f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {source} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1)){null_part} FROM {source}")
+
+
+# The dimensions before their coordinates, price and rating are narrowed, so
+# values that would not fit the declared precision stay visible.
+_WIDE_DIMS = f"""
+, wide_user AS (
+  SELECT u.*, w.lat AS wide_lat, w.lng AS wide_lng FROM dim_user u JOIN (
+    SELECT id, CASE WHEN e.lat IS NULL OR {strip_sql('e.lat')} = '' THEN 0
+                    ELSE round(TRY_CAST({strip_sql('e.lat')} AS DECIMAL(38,18)), 6) END AS lat,
+               CASE WHEN e.lng IS NULL OR {strip_sql('e.lng')} = '' THEN 0
+                    ELSE round(TRY_CAST({strip_sql('e.lng')} AS DECIMAL(38,18)), 6) END AS lng
+    FROM (SELECT id, arg_min({{'lat': address.geolocation.lat, 'lng': address.geolocation.long}}, batch_id) AS e
+          FROM users GROUP BY id)) w ON w.id = u.user_id),
+wide_product AS (
+  SELECT p.*, w.price AS wide_price, w.rating AS wide_rating FROM dim_product p JOIN (
+    SELECT id, CASE WHEN l.price IS NULL THEN 0 ELSE round(TRY_CAST({strip_sql('l.price')} AS DECIMAL(38,18)), 2) END
+                 AS price,
+               round(CAST(CAST(l.rate AS VARCHAR) AS DECIMAL(38,18)), 1) AS rating
+    FROM (SELECT id, arg_max({{'price': price, 'rate': rating.rate}}, batch_id) AS l FROM products GROUP BY id)) w
+  ON w.id = p.product_id),
+fact AS (SELECT row_number() OVER (ORDER BY order_id, line_no) AS order_line_id, * FROM lines)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = with_warehouse(_WIDE_DIMS + f"""
+SELECT table_name, constraint_name, column_name, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'dim_date' AS table_name, 'not_null' AS constraint_name, 'full_date' AS column_name,
+         count(*) FILTER (WHERE full_date IS NULL) AS violations FROM dim_date
+  {_repeats('dim_date', 'dim_date', 'primary_key', 'date_key', True)}
+  {_lengths('dim_date', 'dim_date', {'month_name': 10, 'day_name': 10})}
+  {_repeats('wide_user', 'dim_user', 'primary_key', 'user_key', True)}
+  {_repeats('wide_user', 'dim_user', 'unique', 'user_id', False)}
+  UNION ALL SELECT 'dim_user', 'not_null', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM wide_user
+  {_lengths('wide_user', 'dim_user', {'username': 50, 'first_name': 50, 'last_name': 50, 'email': 100,
+                                      'street': 100, 'phone': 30, 'city': 80, 'zipcode': 20})}
+  {_ranges('wide_user', 'dim_user', {'lat': ('wide_lat', 10, 6), 'lng': ('wide_lng', 10, 6)})}
+  {_repeats('wide_product', 'dim_product', 'primary_key', 'product_key', True)}
+  {_repeats('wide_product', 'dim_product', 'unique', 'product_id', False)}
+  UNION ALL SELECT 'dim_product', 'not_null', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM wide_product
+  {_lengths('wide_product', 'dim_product', {'title': 200, 'category': 80})}
+  {_ranges('wide_product', 'dim_product', {'price': ('wide_price', 10, 2), 'rating': ('wide_rating', 3, 1)})}
+  {_repeats('fact', 'fact_orders', 'primary_key', 'order_line_id', True)}
+  {_ranges('fact', 'fact_orders', {c: (c, p, s) for c, p, s in [('unit_price', 10, 2), ('discount_pct', 5, 2),
+                                                               ('discount_amt', 10, 2), ('net_price', 10, 2),
+                                                               ('revenue', 12, 2)]})}
+  UNION ALL SELECT 'fact_orders', 'numeric_range', 'quantity',
+         count(*) FILTER (WHERE quantity < -32768 OR quantity > 32767) FROM fact
+  UNION ALL SELECT 'fact_orders', 'foreign_key', 'date_key',
+         count(*) FILTER (WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dim_date)) FROM fact
+  UNION ALL SELECT 'fact_orders', 'foreign_key', 'user_key',
+         count(*) FILTER (WHERE user_key IS NOT NULL AND user_key NOT IN (SELECT user_key FROM dim_user)) FROM fact
+  UNION ALL SELECT 'fact_orders', 'foreign_key', 'product_key',
+         count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim_product))
+         FROM fact)
+WHERE violations > 0
+""")
