@@ -185,3 +185,16 @@ def test_lines_without_a_calendar_day_drop_out_of_calendar_reports(spark, shop):
     months = reports.revenue_by_month(w).collect()
     assert [(m.year, m.month) for m in months] == [(2024, 3)]
     assert reports.kpis(w).collect()[0].total_orders == 4
+
+
+def test_backfill_spreads_repeats_and_never_reaches_the_end(spark):
+    from shopstar.operators.carts import dedupe_carts, order_backfill
+
+    feeds = make_feeds(spark, [], [], [cart(i, 5, [(1, 1)]) for i in range(1, 21)])
+    rows = order_backfill(dedupe_carts(feeds.carts), cycles=100).collect()
+    assert len(rows) == 2000
+    dates = sorted(r.order_date for r in rows)
+    assert dates[0] == dt.date(2023, 1, 1) and dates[-1] == dt.date(2026, 3, 13)
+    slots = sorted(r.slot for r in rows)
+    assert slots == list(range(2000))
+    assert order_backfill(dedupe_carts(feeds.carts), cycles=0).count() == 0
