@@ -1,19 +1,24 @@
 """Append order lines from the cart stream, each cart exactly once.
 
-Every micro-batch (whole extraction runs, in arrival order) is reduced to
-one row per cart id, its earliest-arriving copy; carts already turned into
-lines in an earlier micro-batch are skipped by an anti-join against the
-table of seen cart ids, which is keyed by cart id so the join co-locates.
-The new carts become lines by the batch rules (``fact_lines``), numbered
-after the largest line id stored so far, and lines and seen ids are written
-through epoch-logged sinks, so a replayed micro-batch adds nothing.
+A keyed stateful operator (``applyInPandasWithState``, grouped by cart id)
+emits a cart the first time its id arrives, as its earliest copy in that
+micro-batch (micro-batches hold whole extraction runs in arrival order),
+and remembers the id in Spark's state store. That state is partitioned by
+cart id across executors and checkpointed with the source offsets, so each
+micro-batch only touches the ids it carries, however long the stream has
+run, and a restart neither loses nor repeats a cart. The new carts become
+lines by the batch rules (``fact_lines``) in ``foreachBatch``, numbered
+after the largest line id stored so far, and written through an
+epoch-logged sink, so a replayed micro-batch adds nothing.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopstar.operators.carts import FACT_COLUMNS, fact_lines
 from shopstar.operators.keys import dense_index
@@ -24,13 +29,31 @@ LINE_SCHEMA = (
     "quantity SMALLINT, unit_price DECIMAL(10,2), discount_pct DECIMAL(5,2), discount_amt DECIMAL(10,2), "
     "net_price DECIMAL(10,2), revenue DECIMAL(12,2), first_line BOOLEAN"
 )
-SEEN_SCHEMA = "id BIGINT"
+CART_LINES = "array<struct<productId: bigint, quantity: int>>"
+ARRIVAL_SCHEMA = ("id BIGINT, userId BIGINT, date TIMESTAMP_NTZ, products_json STRING, batch_id BIGINT, "
+                  "extracted_at TIMESTAMP_NTZ")
+STATE_SCHEMA = "seen BOOLEAN"
 
 
-def first_copies(carts: DataFrame) -> DataFrame:
-    """One row per cart id: its copy with the smallest ``extracted_at``."""
-    kept = F.min_by(F.struct("userId", "date", "products", "batch_id", "extracted_at"), "extracted_at")
-    return carts.groupBy("id").agg(kept.alias("k")).select("id", "k.*")
+def _first_arrival_fn():
+    """The per-id state function; built in a closure so executors need only pandas."""
+    def first_arrival(key, frames, state):
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield rows.sort_values("extracted_at", kind="stable").head(1)
+    return first_arrival
+
+
+def new_carts(carts_stream: DataFrame) -> DataFrame:
+    """The stream of carts at their first arrival: one row per cart id, ever."""
+    flat = carts_stream.select("id", "userId", "date", F.to_json("products").alias("products_json"),
+                               "batch_id", "extracted_at")
+    return flat.groupBy("id").applyInPandasWithState(
+        _first_arrival_fn(), ARRIVAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 class FactAppender:
@@ -39,26 +62,21 @@ class FactAppender:
     def __init__(self, sink_dir: str, dim_user: DataFrame, dim_product: DataFrame):
         spark = dim_user.sparkSession
         self.lines = EpochTable(spark, f"{sink_dir}/lines", LINE_SCHEMA)
-        self.seen = EpochTable(spark, f"{sink_dir}/seen_carts", SEEN_SCHEMA)
         self.dim_user = dim_user
         self.dim_product = dim_product
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        lines_done, seen_done = self.lines.committed(epoch), self.seen.committed(epoch)
-        if lines_done and seen_done:
+    def __call__(self, arrivals: DataFrame, epoch: int) -> None:
+        """Turn one micro-batch of first arrivals into lines; a committed epoch is skipped."""
+        if self.lines.committed(epoch):
             return
-        # carts of this micro-batch not seen before; the seen table excludes this
-        # epoch until its ids are committed last, so a replay computes the same set
-        fresh = first_copies(batch).join(self.seen.read().select("id"), "id", "left_anti").persist()
-        if not lines_done:
-            lines = fact_lines(fresh, self.dim_user, self.dim_product)
-            first = F.row_number().over(Window.partitionBy("order_id").orderBy("line_no")) == 1
-            start = self.lines.read().agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
-            numbered = dense_index(lines.withColumn("first_line", first), ["order_id", "line_no"],
-                                   "order_line_id", start=start + 1)
-            self.lines.write(numbered.select(*FACT_COLUMNS, "first_line"), epoch)
-        self.seen.write(fresh.select("id"), epoch)
-        fresh.unpersist()
+        carts = arrivals.select("id", "userId", "date", F.from_json("products_json", CART_LINES).alias("products"),
+                                "batch_id")
+        lines = fact_lines(carts, self.dim_user, self.dim_product)
+        first = F.row_number().over(Window.partitionBy("order_id").orderBy("line_no")) == 1
+        start = self.lines.read().agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
+        numbered = dense_index(lines.withColumn("first_line", first), ["order_id", "line_no"],
+                               "order_line_id", start=start + 1)
+        self.lines.write(numbered.select(*FACT_COLUMNS, "first_line"), epoch)
 
     def read(self) -> DataFrame:
         """All appended lines."""
@@ -69,6 +87,6 @@ def start_fact_append(carts_stream: DataFrame, dim_user: DataFrame, dim_product:
                       checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, FactAppender]:
     """Start the stream; the checkpoint holds source progress across restarts."""
     appender = FactAppender(sink_dir, dim_user, dim_product)
-    writer = carts_stream.writeStream.foreachBatch(appender).option("checkpointLocation", checkpoint)
+    writer = new_carts(carts_stream).writeStream.foreachBatch(appender).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), appender
