@@ -3,12 +3,14 @@
 Most words of a corpus repeat, so a block of texts is cut into pieces that the
 tokenizer treats on their own, each distinct piece is encoded once, and the ids
 are put back in place with numpy. The ids equal those of encoding whole texts.
+A worker remembers the pieces it has encoded, up to a fixed number.
 """
 
 from __future__ import annotations
 
 import os
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +19,49 @@ from shopstar.llm.textblocks import SPACE, Block
 
 #: Bytes of text encoded together; more find more repeats, at about 15 bytes of memory each.
 BLOCK_BYTES = 12 << 20
+#: Pieces that a worker remembers before it starts afresh, at about 150 bytes each.
+REMEMBERED = 700_000
 
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARK = np.array([32 < b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
 _SOLID = np.array([32 < b < 127 for b in range(256)])
 
 
+class PieceEncoder:
+    """Ids of single pieces, end to end in ``ids``; piece k has ``lengths[k]`` of them from ``begins[k]``."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.begins = self.lengths
+
+    def number(self, pieces: list[str]) -> np.ndarray:
+        """The number of each piece; new pieces are encoded."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        new = [p for p in pieces if p not in self.numbers]
+        if new:
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.lengths = np.append(self.lengths, np.fromiter(map(len, coded), np.int64, len(coded)))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
+            self.begins = np.cumsum(self.lengths) - self.lengths
+        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+
+
 @cache
-def load_tokenizer(path: str):
+def load_tokenizer(path: str) -> PieceEncoder:
     """The tokenizer of a file on the executor; strings of special tokens are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return PieceEncoder(tokenizer)
 
 
 def cuts(block: Block) -> np.ndarray:
@@ -53,24 +83,19 @@ def cuts(block: Block) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def encode_block(tokenizer, block: Block) -> tuple[np.ndarray, np.ndarray]:
+def encode_block(encoder: PieceEncoder, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end (unsigned 32-bit), and where each text's ids start (one more at the end)."""
     starts = cuts(block)
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
     edges = pa.py_buffer(np.append(starts, len(block.data)).astype(np.int64))
     pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(block.data)).dictionary_encode()
-    coded = [x.ids for x in tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    ids = np.fromiter((i for x in coded for i in x), np.uint32, int(lengths.sum()))
-    begins = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-
-    which = pieces.indices.to_numpy()
-    counts = lengths[which]
+    which = encoder.number(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+    counts = encoder.lengths[which]
     ends = np.cumsum(counts)
-    places = np.repeat(begins[which] - (ends - counts), counts) + np.arange(ends[-1])
+    places = np.repeat(encoder.begins[which] - (ends - counts), counts) + np.arange(ends[-1])
     before = np.concatenate([[0], ends])
-    return ids[places], before[np.searchsorted(starts, block.offsets)]
+    return encoder.ids[places], before[np.searchsorted(starts, block.offsets)]
 
 
 def with_end(ids: np.ndarray, edges: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

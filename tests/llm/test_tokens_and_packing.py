@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopstar.llm import packing, token_files
+from shopstar.llm import packing, token_files, tokens
 from shopstar.llm.textblocks import text_blocks
 from shopstar.llm.tokens import encode_block, load_tokenizer
 from texts import ODD, documents, prose
@@ -28,20 +28,21 @@ def crc(ids):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_whole_texts(name):
+def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     pick = random.Random(3)
     signs = ["a", "B", "é", "ß", "'s", "'", "1", "23", ".", ",", " ", "  ", "\n", "\t", " ", "　", "́",
              "中", "😀", "Σ", "İ", "=", "̸", "\x85", "\x1c", "<|endoftext|>", "×", "각"]
     texts = ["".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(5000)]
-    tokenizer = load_tokenizer(path(name))
+    encoder = load_tokenizer(path(name))
+    monkeypatch.setattr(tokens, "REMEMBERED", 8000)
     for block in text_blocks([pa.record_batch({"text": texts})], limit=20_000):
-        ids, edges = encode_block(tokenizer, block)
-        whole = tokenizer.encode_batch(block.rows["text"].to_pylist(), add_special_tokens=False)
+        ids, edges = encode_block(encoder, block)
+        whole = encoder.tokenizer.encode_batch(block.rows["text"].to_pylist(), add_special_tokens=False)
         assert [x.ids for x in whole] == [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:])]
 
 
 def test_every_token_lands_once_and_sequences_have_no_gaps(spark):
-    tokenizer = load_tokenizer(path("byte_bpe_50k.json"))
+    tokenizer = load_tokenizer(path("byte_bpe_50k.json")).tokenizer
     pieces = packing.cut_documents(documents(spark, TEXTS), path("byte_bpe_50k.json"), capacity=100, keep_ids=True)
     rows = packing.pack(pieces, capacity=100).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -88,7 +89,7 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_token_files_give_back_every_document(spark, tmp_path):
-    tokenizer = load_tokenizer(path("word_bpe_49k.json"))
+    tokenizer = load_tokenizer(path("word_bpe_49k.json")).tokenizer
     token_files.write_token_files(documents(spark, TEXTS), str(tmp_path / "t"), path("word_bpe_49k.json"))
     start = 0
     rows = token_files.read_documents(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
