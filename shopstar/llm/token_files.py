@@ -45,7 +45,7 @@ class WaveletMatrix:
             matrix.planes.append(np.packbits(bits).tobytes())
             matrix.counts.append((np.cumsum(sums) - sums).astype("<u4").tobytes())
             matrix.zeros.append(int(len(bits) - bits.sum()))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids[np.flatnonzero(~bits)], ids[np.flatnonzero(bits)]])
         return matrix
 
     def _bits(self, level: int, first: int = 0, last: int | None = None) -> np.ndarray:
@@ -67,8 +67,8 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.uint32)
         for level in reversed(range(len(self.planes))):
             bits, above = self._bits(level), np.empty_like(ids)
-            above[~bits] = ids[: self.zeros[level]]
-            above[bits] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bits)] = ids[: self.zeros[level]]
+            above[np.flatnonzero(bits)] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
             ids = above
         return ids
 
@@ -168,8 +168,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 crcs = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends - lengths, ends)]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(row["at"] + ends - lengths),
+                    "part": pa.array([row["part"]] * len(ends), pa.int32()),
+                    "shard": pa.array([row["shard"]] * len(ends), pa.int64()),
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(ends - lengths),
                     "n_tokens": pa.array(lengths), "ids_crc32": pa.array(crcs, pa.int64())})
 
-    return shards.join(starts, ["part", "shard"]).mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    documents = shards.mapInArrow(
+        read, "part int, shard bigint, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return documents.join(starts, ["part", "shard"]).select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

@@ -15,13 +15,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from shopstar.llm.textblocks import SPACE, Block
+from shopstar.llm.textblocks import LOWER, SPACE, Block
 
 #: Bytes of text encoded together; more find more repeats, at about 15 bytes of memory each.
 BLOCK_BYTES = 12 << 20
 #: Pieces that a worker remembers before it starts afresh, at about 150 bytes each.
 REMEMBERED = 700_000
 
+_FOLDED = np.where(SPACE, 32, LOWER).astype(np.uint8)
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARK = np.array([32 < b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
 _SOLID = np.array([32 < b < 127 for b in range(256)])
@@ -32,6 +33,10 @@ class PieceEncoder:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        told_apart = "".join(map(chr, [*range(65, 91), *np.flatnonzero(SPACE).tolist()]))
+        #: Whether the tokenizer itself lower-cases texts and makes all white space blanks.
+        self.folds = tokenizer.normalizer is not None and all(
+            tokenizer.normalizer.normalize_str(x) == chr(_FOLDED[ord(x)]) for x in told_apart)
         self.forget()
 
     def forget(self) -> None:
@@ -89,7 +94,10 @@ def encode_block(encoder: PieceEncoder, block: Block) -> tuple[np.ndarray, np.nd
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
     edges = pa.py_buffer(np.append(starts, len(block.data)).astype(np.int64))
-    pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(block.data)).dictionary_encode()
+    data = block.data
+    if encoder.folds:  # but a letter that may combine with the character after it stays
+        data = np.where(np.append(data[1:], 0) < 0x80, _FOLDED[data], data)
+    pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
     which = encoder.number(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
     counts = encoder.lengths[which]
     ends = np.cumsum(counts)

@@ -31,7 +31,7 @@ def crc(ids):
 def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     pick = random.Random(3)
     signs = ["a", "B", "é", "ß", "'s", "'", "1", "23", ".", ",", " ", "  ", "\n", "\t", " ", "　", "́",
-             "中", "😀", "Σ", "İ", "=", "̸", "\x85", "\x1c", "<|endoftext|>", "×", "각"]
+             "中", "😀", "I", "̇", "Å", "K", "̊", "\v", "\r", "Σ", "İ", "=", "̸", "\x85", "\x1c", "<|endoftext|>", "×", "각"]
     texts = ["".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(5000)]
     encoder = load_tokenizer(path(name))
     monkeypatch.setattr(tokens, "REMEMBERED", 8000)
