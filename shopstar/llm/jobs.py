@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import decontamination, line_dedup, packing, token_files
+from shopstar.llm import (decontamination, line_dedup, packing, sharding, similar_texts, token_files, toxicity,
+                          vector_search)
 from shopstar.llm.scratch import Scratch
 
 
@@ -50,3 +51,36 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line counts and a digest of each document after repeated lines are gone."""
     kept = line_dedup.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the largest inner products, for every twentieth vector."""
+    vectors = vector_search.scaled(_table(spark, root, "embeddings"))
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(_table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from labels of two thirds of them; the rest is held out."""
+    docs, labels = _table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "labels")
+    model = toxicity.train(docs, labels.filter(~_held_out()))
+    return toxicity.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+                                              (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+TOXIC = 0.7
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 % or more."""
+    return similar_texts.group_similar(_table(spark, root, "documents"))

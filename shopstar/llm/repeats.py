@@ -41,7 +41,7 @@ def holds(seen: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return held
 
 
-def _add(seen: np.ndarray, hashes: np.ndarray, bits: int) -> None:
+def add(seen: np.ndarray, hashes: np.ndarray, bits: int) -> None:
     for at in _positions(hashes, bits):
         np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
 
@@ -51,8 +51,8 @@ def fill(parts: Iterable[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
     once, twice = np.zeros(1 << (bits - 3), np.uint8), np.zeros(1 << (bits - 3), np.uint8)
     for hashes in parts:
         distinct, counts = np.unique(hashes, return_counts=True)
-        _add(twice, distinct[(counts > 1) | holds(once, distinct, bits)], bits)
-        _add(once, distinct, bits)
+        add(twice, distinct[(counts > 1) | holds(once, distinct, bits)], bits)
+        add(once, distinct, bits)
     rows = [{"slice": k, "once": zlib.compress(a, 1), "twice": zlib.compress(b, 1)}
             for k, (a, b) in enumerate(zip(np.split(once, SLICES), np.split(twice, SLICES))) if a.any()]
     if rows:
