@@ -11,9 +11,11 @@ levels make this hold for every set:
 3. for what is still left, mostly tiny sets: single shingles, the first ones in
    hash order of which two similar sets must share one.
 
-Sets that share a signature are compared exactly, first with the smallest of
-their group; only members that end up in different components are compared
-with each other. Copies are one set throughout.
+Similar sets differ in a bounded number of segments and so share all others. A
+set with fewer shared signatures than that has no similar set and is dropped.
+The rest are compared exactly, first with the smallest of their signature; only
+members that end up in different components are compared with each other.
+Copies are one set throughout.
 """
 
 from __future__ import annotations
@@ -86,9 +88,11 @@ def band(size: np.ndarray) -> np.ndarray:
     return np.frexp(size.astype(float))[1] - 1
 
 
-def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the number of the set that each belongs to."""
+def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, the number of the set that each belongs to, and how many a set shares at least
+    with any similar one."""
     sizes = np.diff(edges)
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
     found: list[tuple[np.ndarray, np.ndarray]] = []
     last: set[int] = set()
     for ahead in (0, 1):  # a set's own band, and the next if a larger similar set may lie there
@@ -105,7 +109,9 @@ def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[
         sums, size, owner, _ = _segments(sets[at], number, segments, level, 1)
         strong = size >= 2
         found.append((sums[strong], which[owner[strong]]))
-        unsure = np.bincount(owner[strong], minlength=len(which)) <= differ
+        spare = np.bincount(owner[strong], minlength=len(which)) - differ
+        least[which] = np.minimum(least[which], np.maximum(spare, 1))
+        unsure = spare <= 0
 
         picked = unsure[number]
         segments = alike.difference(2 * ((2 << level) - 1)) // 2 + 1
@@ -123,8 +129,8 @@ def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[
         first = own[: len(own) - -(-alike.percent * len(own) // 100) + 1]
         found.append((mix(first + np.uint64(3)), np.full(len(first), k)))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), least
+    return *(np.concatenate(x) for x in zip(*found)), least
 
 
 def _finish(sums: np.ndarray, level: np.ndarray, kind: int) -> np.ndarray:
@@ -159,7 +165,7 @@ def match(docs: DataFrame, buckets: int, words_each: int, alike: Similarity) ->
             keys = set_keys(sets, edges)
             copies = np.ones(len(keys), bool)
             copies[np.unique(keys, return_index=True)[1]] = False
-            marks, owner = signatures(sets, edges, alike)
+            marks, owner, _ = signatures(sets, edges, alike)
             marks, owner = marks[~copies[owner]], keys[owner[~copies[owner]]]
             order = np.lexsort((owner, marks))
             marks, owner = marks[order], owner[order]
@@ -201,8 +207,11 @@ def match(docs: DataFrame, buckets: int, words_each: int, alike: Similarity) ->
     return packed.groupBy("bucket").applyInArrow(meet, "signature bigint, key bigint")
 
 
-def sets_of(docs: DataFrame, members: np.ndarray, words_each: int) -> DataFrame:
-    """``key`` and ``shingles`` of the sets that a filter holds, and of a few others."""
+def sets_of(docs: DataFrame, members: np.ndarray, words_each: int, alike: Similarity) -> DataFrame:
+    """``key``, ``shingles`` and ``least`` (signatures shared with any similar set) of the sets that a filter holds.
+
+    A few others are among them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(members)
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +219,14 @@ def sets_of(docs: DataFrame, members: np.ndarray, words_each: int) -> DataFrame:
             sets, edges = shingle_sets(block, words_each)
             keys, first = np.unique(set_keys(sets, edges), return_index=True)
             held = holds(shared.value, mix(keys.view(np.uint64)), MEMBER_BITS)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys[held]), "shingles": pa.array(
-                [sets[edges[k] : edges[k + 1]].tobytes() for k in first[held]], pa.binary())})
+            own = [sets[edges[k] : edges[k + 1]] for k in first[held]]
+            ends, flat = np.cumsum([0, *map(len, own)]), np.concatenate([sets[:0], *own])
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(keys[held]), "least": pa.array(signatures(flat, ends, alike)[2]),
+                "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))})
 
-    return docs.mapInArrow(collect, "key bigint, shingles binary").groupBy("key").agg(F.first("shingles").alias("shingles"))
+    found = docs.mapInArrow(collect, "key bigint, least bigint, shingles array<bigint>")
+    return found.groupBy("key").agg(F.first("least").alias("least"), F.first("shingles").alias("shingles"))
 
 
 def member_filter(keys: DataFrame) -> np.ndarray:
@@ -241,22 +254,10 @@ def member_filter(keys: DataFrame) -> np.ndarray:
 
 def similar(pairs: DataFrame, sets: DataFrame, alike: Similarity) -> DataFrame:
     """The pairs ``a``, ``b`` of keys whose sets are similar."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = batch.column("of_a"), batch.column("of_b")
-            linked = []
-            for x, y in zip(one, two):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                linked.append(100 * common >= alike.percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
-    short, long = (f(F.length("of_a"), F.length("of_b")) for f in (F.least, F.greatest))
-    return both.filter(short * 100 >= long * alike.percent).select("a", "b", "of_a", "of_b").mapInArrow(
-        compare, "a bigint, b bigint")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return both.filter(common * (100 + alike.percent) >= (F.size("of_a") + F.size("of_b")) * alike.percent).select("a", "b")
 
 
 def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -282,6 +283,12 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     return roots.unionAll(roots.select(F.col("root").alias("key"), "root").distinct())
 
 
+def _with_enough(shared: DataFrame, least: DataFrame) -> DataFrame:
+    """Rows of sets that still share as many signatures as similar sets do."""
+    enough = shared.groupBy("key").count().join(least, "key").filter("count >= least")
+    return shared.join(enough.select("key"), "key", "left_semi").select(shared.columns)
+
+
 def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -303,8 +310,10 @@ def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
     sizes = scratch.write(texts.mapInArrow(measure, "doc_id bigint, n_shingles bigint, key bigint"), "sizes")
     shingles = sizes.agg(F.sum("n_shingles")).head()[0] or 0
     filled = texts.filter("length(text) > 0")
-    shared = scratch.write(match(filled, shingles // SIGNATURES_EACH + 1, words_each, alike).distinct(), "shared")
-    sets = scratch.write(sets_of(filled, member_filter(shared.select("key")), words_each), "sets")
+    matched = scratch.write(match(filled, shingles // SIGNATURES_EACH + 1, words_each, alike).distinct(), "matched")
+    sets = scratch.write(sets_of(filled, member_filter(matched.select("key")), words_each, alike), "sets")
+    least = sets.select("key", "least")
+    shared = scratch.write(_with_enough(matched, least), "shared")
 
     first = shared.groupBy("signature").agg(F.min("key").alias("a"), F.count("*").alias("members"))
     pairs = shared.join(first, "signature").filter("key > a").select("a", F.col("key").alias("b")).distinct()
@@ -316,9 +325,11 @@ def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
         "signature", "key", "a", F.coalesce("root", "key").alias("root"))
     apart = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     members = members.join(apart.filter("low < high"), "signature").filter("key > a").select("signature", "key", "root")
+    members = scratch.write(_with_enough(members, least), "members")
     other = members.select("signature", F.col("key").alias("b"), F.col("root").alias("other"))
     rest = members.withColumnRenamed("key", "a").join(other, "signature").filter("a < b AND root != other")
-    more = scratch.write(similar(rest.select("a", "b").distinct(), sets, alike), "more")
+    rest = rest.groupBy("a", "b").count().join(least.withColumnRenamed("key", "a"), "a").filter("count >= least")
+    more = scratch.write(similar(rest.select("a", "b"), sets, alike), "more")
     if more.head():
         roots = components(links.unionAll(more), scratch, "all")
 

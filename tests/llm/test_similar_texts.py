@@ -71,8 +71,9 @@ def test_similar_sets_always_share_a_signature():
             extra = random_.integers(0, 2**63, union - size).astype(np.uint64)
             cut = random_.integers(0, len(extra) + 1)
             sets = [np.unique(np.append(shared, e)) for e in (extra[:cut], extra[cut:])]
-            marks, owner = similar_texts.signatures(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), alike)
-            assert np.intersect1d(marks[owner == 0], marks[owner == 1]).size, (size, cut)
+            marks, owner, least = similar_texts.signatures(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), alike)
+            common = np.intersect1d(marks[owner == 0], marks[owner == 1]).size
+            assert common >= least.max() >= 1, (size, cut)
 
 
 def test_no_documents(spark):
