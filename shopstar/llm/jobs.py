@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import (decontamination, line_dedup, packing, sharding, similar_texts, token_files, toxicity,
-                          vector_search)
+from shopstar.llm import (credentials, decontamination, line_dedup, packing, personal_data, sharding, similar_texts,
+                          token_files, toxicity, vector_search)
 from shopstar.llm.scratch import Scratch
 
 
@@ -84,3 +84,33 @@ def _held_out():
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return similar_texts.group_similar(_table(spark, root, "documents"))
+
+
+def _joined(spans, kinds: list[str]):
+    """``kind:start:end`` of spans by start and then by the order of kinds, comma-separated."""
+    order = F.array(*map(F.lit, kinds))
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["end"], s["kind"].alias("kind")))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    kinds, checked = personal_data.KINDS, F.col("checked")
+    return found.select("doc_id", *(_count(checked, kind) for kind in kinds),
+                        F.sha2(_joined(checked, kinds), 256).alias("base_sha256"),
+                        _joined(F.concat("checked", "added"), kinds).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other secrets."""
+    found = credentials.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    kinds = [kind for kind, *_ in credentials.FORMATS]
+    known = F.filter("secrets", lambda s: s["kind"] != "guess")
+    return found.select("doc_id", *(_count(known, kind) for kind in kinds),
+                        F.sha2(_joined(known, kinds), 256).alias("base_sha256"),
+                        _joined(F.col("secrets"), [*kinds, "guess"]).alias("spans"))
