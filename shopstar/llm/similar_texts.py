@@ -160,7 +160,7 @@ def match(docs: DataFrame, buckets: int, words_each: int, alike: Similarity) ->
     """``signature`` and ``key`` of all sets that share a signature with another set."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=8 << 20):
+        for block in text_blocks(batches, limit=2 << 20):
             sets, edges = shingle_sets(block, words_each)
             keys = set_keys(sets, edges)
             copies = np.ones(len(keys), bool)

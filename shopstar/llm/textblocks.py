@@ -39,7 +39,7 @@ class Block:
         return len(self.offsets) - 1
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[Block]:
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[Block]:
     """Cuts batches into blocks of at most ``limit`` bytes of text; a null text counts as empty."""
     for batch in batches:
         if not batch.num_rows:

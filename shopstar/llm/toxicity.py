@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Model:
             for batch in batches:
                 keys = batch.column("keys")
                 for i, label in enumerate(batch.column("toxic").to_pylist()):
-                    yield keys[i].values.to_numpy().astype(np.int64), label
+                    yield keys[i].values.to_numpy(), label
 
         model = learn(examples())
         used = np.flatnonzero(model.weights)
