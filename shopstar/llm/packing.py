@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shopstar.llm.textblocks import text_blocks
-from shopstar.llm.tokens import BLOCK_BYTES, encode_block, load_tokenizer, with_end
+from shopstar.llm.tokens import encode_block, load_tokenizer, with_end
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, en
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for block in text_blocks(batches, limit=BLOCK_BYTES):
+        for block in text_blocks(batches, limit=4 << 20):
             ids, edges = with_end(*encode_block(tokenizer, block), end_id)
             sizes = np.diff(edges)
             pieces = -(-sizes // capacity)

@@ -8,8 +8,8 @@ levels make this hold for every set:
 1. segments with two or more shingles, whole;
 2. for sets with too few of those: fewer segments, whole and with each shingle
    left out, which also meet when a segment differs by one shingle;
-3. for what is still left, mostly tiny sets: single shingles, the first ones in
-   hash order of which two similar sets must share one.
+3. for what is still left, mostly tiny sets: every three of the first shingles in
+   hash order, of which two similar sets must share three.
 
 Similar sets differ in a bounded number of segments and so share all others. A
 set with fewer shared signatures than that has no similar set and is dropped.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,7 @@ def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[
         at = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own) + np.repeat(edges[which], own)
         number = np.repeat(np.arange(len(which)), own)
 
-        segments = -(-(2 << level) * 10 // 36)
+        segments = -(-(2 << level) // 3)
         sums, size, owner, _ = _segments(sets[at], number, segments, level, 1)
         strong = size >= 2
         found.append((sums[strong], which[owner[strong]]))
@@ -126,8 +127,10 @@ def signatures(sets: np.ndarray, edges: np.ndarray, alike: Similarity) -> tuple[
         last.update(which[unsure & ~covered].tolist())
     for k in last:
         own = sets[edges[k] : edges[k + 1]]
-        first = own[: len(own) - -(-alike.percent * len(own) // 100) + 1]
-        found.append((mix(first + np.uint64(3)), np.full(len(first), k)))
+        together = min(3, len(own))  # sets of up to three shingles are similar only to equal ones
+        first = mix(own[: len(own) - -(-alike.percent * len(own) // 100) + together])
+        groups = np.array(list(combinations(range(len(first)), together)))
+        found.append((mix(first[groups].sum(1) + np.uint64(3)), np.full(len(groups), k)))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), least
     return *(np.concatenate(x) for x in zip(*found)), least

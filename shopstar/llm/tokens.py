@@ -20,7 +20,7 @@ from shopstar.llm.textblocks import LOWER, SPACE, Block
 #: Bytes of text encoded together; more find more repeats, at about 15 bytes of memory each.
 BLOCK_BYTES = 12 << 20
 #: Pieces that a worker remembers before it starts afresh, at about 150 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 _FOLDED = np.where(SPACE, 32, LOWER).astype(np.uint8)
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
