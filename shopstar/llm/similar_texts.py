@@ -13,9 +13,11 @@ levels make this hold for every set:
 
 Similar sets differ in a bounded number of segments and so share all others. A
 set with fewer shared signatures than that has no similar set and is dropped.
-The rest are compared exactly, first with the smallest of their signature; only
-members that end up in different components are compared with each other.
-Copies are one set throughout.
+The rest are compared exactly, first with the smallest of their signature. Members
+that end up in different components meet once more, by their rarer signatures
+only: as many of the most frequent as similar sets can spare are left out. A
+bitmap of each set then bounds how far two of them differ, and only pairs within
+the bound are formed and compared. Copies are one set throughout.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.repeats import add, holds
@@ -34,6 +36,7 @@ from shopstar.llm.textblocks import SPACE, Block, find_words, hash_words, mix, t
 
 SIGNATURES_EACH = 1 << 20  # signatures matched in one task, about
 MEMBER_BITS = 27  # size of the filter of sets that share a signature, 16 MB
+PARITY_WORDS = 16  # 64-bit words of a set's bitmap; it tells sets of up to some 2,000 shingles apart
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,10 @@ def shingle_sets(block: Block, words_each: int) -> tuple[np.ndarray, np.ndarray]
     whole = words.text[: len(sums)] == words.text[words_each - 1 :]
     keys, texts = mix(sums[whole]), words.text[: len(sums)][whole]
     for text in np.flatnonzero((counts > 0) & (counts < words_each)):
-        short = np.uint64(counts[text])
+        short = counts[text : text + 1].astype(np.uint64)
         for h in hashes[edges[text] : edges[text + 1]]:
-            short = mix(np.array([short]))[0] + h
-        keys, texts = np.append(keys, mix(np.array([short]))), np.append(texts, text)
+            short = mix(short) + h
+        keys, texts = np.append(keys, mix(short)), np.append(texts, text)
     order = np.lexsort((keys, texts))
     keys, texts = keys[order], texts[order]
     new = np.ones(len(keys), bool)
@@ -83,6 +86,18 @@ def set_keys(sets: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
+def parities(sets: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A bitmap per set: each bit tells whether an odd number of its shingles fall on it.
+
+    Two bitmaps differ in at most as many bits as the sets have shingles that only one holds.
+    """
+    bits = np.zeros((len(edges) - 1) * PARITY_WORDS, np.uint64)
+    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    word = (sets % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bits, owner * PARITY_WORDS + word, np.uint64(1) << (sets // np.uint64(PARITY_WORDS) % np.uint64(64)))
+    return bits
+
+
 def band(size: np.ndarray) -> np.ndarray:
     """Sizes from 2**b to 2**(b + 1) - 1 form band b."""
     return np.frexp(size.astype(float))[1] - 1
@@ -208,7 +223,8 @@ def match(docs: DataFrame, buckets: int, words_each: int, alike: Similarity) ->
 
 
 def sets_of(docs: DataFrame, members: np.ndarray, words_each: int, alike: Similarity) -> DataFrame:
-    """``key``, ``shingles`` and ``least`` (signatures shared with any similar set) of the sets that a filter holds.
+    """``key``, ``shingles``, ``parity`` and ``least`` (signatures shared with any similar set) of the sets that a
+    filter holds.
 
     A few others are among them.
     """
@@ -221,12 +237,14 @@ def sets_of(docs: DataFrame, members: np.ndarray, words_each: int, alike: Simila
             held = holds(shared.value, mix(keys.view(np.uint64)), MEMBER_BITS)
             own = [sets[edges[k] : edges[k + 1]] for k in first[held]]
             ends, flat = np.cumsum([0, *map(len, own)]), np.concatenate([sets[:0], *own])
+            words = np.arange(len(ends)) * PARITY_WORDS
             yield pa.RecordBatch.from_pydict({
                 "key": pa.array(keys[held]), "least": pa.array(signatures(flat, ends, alike)[2]),
+                "parity": pa.ListArray.from_arrays(pa.array(words, pa.int32()), pa.array(parities(flat, ends).view(np.int64))),
                 "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))})
 
-    found = docs.mapInArrow(collect, "key bigint, least bigint, shingles array<bigint>")
-    return found.groupBy("key").agg(F.first("least").alias("least"), F.first("shingles").alias("shingles"))
+    found = docs.mapInArrow(collect, "key bigint, least bigint, parity array<bigint>, shingles array<bigint>")
+    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("least", "parity", "shingles")))
 
 
 def member_filter(keys: DataFrame) -> np.ndarray:
@@ -289,6 +307,27 @@ def _with_enough(shared: DataFrame, least: DataFrame) -> DataFrame:
     return shared.join(enough.select("key"), "key", "left_semi").select(shared.columns)
 
 
+def _rarest(members: DataFrame, least: DataFrame) -> DataFrame:
+    """Rows of each set without its ``least - 1`` most frequent signatures.
+
+    Similar sets share ``least`` signatures or more. The rarest of these has at least
+    ``least - 1`` more frequent ones beside it in both sets, so it stays in both.
+    """
+    often = members.groupBy("signature").agg(F.count("*").alias("often"))
+    order = Window.partitionBy("key").orderBy(F.desc("often"), "signature")
+    ranked = members.join(often, "signature").withColumn("rank", F.row_number().over(order))
+    return ranked.join(least, "key").filter("rank >= least").select(members.columns)
+
+
+def _apart(members: DataFrame, alike: Similarity) -> DataFrame:
+    """Pairs ``a``, ``b`` of members of a signature in different components whose bitmaps allow them to be similar."""
+    other = members.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("key", "root", "size", "parity")))
+    bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
+    near = bits * (100 + alike.percent) <= (F.col("size") + F.col("other_size")) * (100 - alike.percent)
+    pairs = members.join(other, "signature").filter("key < other_key AND root != other_root").filter(near)
+    return pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+
+
 def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -325,11 +364,9 @@ def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
         "signature", "key", "a", F.coalesce("root", "key").alias("root"))
     apart = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     members = members.join(apart.filter("low < high"), "signature").filter("key > a").select("signature", "key", "root")
-    members = scratch.write(_with_enough(members, least), "members")
-    other = members.select("signature", F.col("key").alias("b"), F.col("root").alias("other"))
-    rest = members.withColumnRenamed("key", "a").join(other, "signature").filter("a < b AND root != other")
-    rest = rest.groupBy("a", "b").count().join(least.withColumnRenamed("key", "a"), "a").filter("count >= least")
-    more = scratch.write(similar(rest.select("a", "b"), sets, alike), "more")
+    bitmaps = sets.select("key", F.size("shingles").alias("size"), "parity")
+    members = scratch.write(_rarest(_with_enough(members, least), least).join(bitmaps, "key"), "members")
+    more = scratch.write(similar(_apart(members, alike), sets, alike), "more")
     if more.head():
         roots = components(links.unionAll(more), scratch, "all")
 
