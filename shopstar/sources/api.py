@@ -6,8 +6,8 @@ yield rows; anything else is set aside with its ``request_id``. Elements are
 typed with explicit schemas, so an absent key and an explicit ``null`` both
 give NULL, and prices and coordinates are read as text.
 
-Bare JSON numbers come back in the reader's canonical form, which equals the
-written text except for redundant trailing zeros (``86.440`` reads ``86.44``).
+Bare numbers of prices and coordinates are quoted before decoding, so their text
+stays exactly as written (``86.440``).
 """
 
 from __future__ import annotations
@@ -30,14 +30,23 @@ USER_SCHEMA = (
 CART_SCHEMA = "id BIGINT, userId BIGINT, date STRING, products ARRAY<STRUCT<productId: BIGINT, quantity: INT>>"
 
 MAX_ATTEMPTS = 3
+#: A bare JSON number as the value of a field that is read as text.
+TEXT_NUMBER = (r'("(?:price|lat|long)"[ \t\r\n]*:[ \t\r\n]*)'
+               r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])')
 
 
 def json_array_elements(body: Column) -> Column:
     """The top-level elements of a JSON array body as JSON texts, or NULL
-    when the body is not exactly one valid JSON array."""
-    trimmed = F.trim(body)
-    whole = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(whole, F.from_json(body, "array<string>"))
+    when the body is not exactly one valid JSON array.
+
+    Spark's reader ignores what follows the first value, so the body is decoded as
+    the only element of an enclosing value, where anything after it is an error.
+    """
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    quoted = F.regexp_replace(trimmed, TEXT_NUMBER, '$1"$2"')
+    enclosed = F.from_json(F.concat(F.lit('{"body":['), quoted, F.lit("]}")), "map<string, array<array<string>>>")
+    one = trimmed.startswith("[") & trimmed.endswith("]") & (F.size(enclosed) == 1) & (F.size(enclosed["body"]) == 1)
+    return F.when(one, enclosed["body"][0])
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:

@@ -71,3 +71,14 @@ def test_invalid_bodies_and_elements_without_id_are_quarantined(spark):
     assert got == [(1, 0, 3, "20.0", 4.5, None)]
     quarantined = sorted((r.request_id, r.reason) for r in decoded.quarantine.collect())
     assert quarantined == [(1, "missing_id"), (2, "invalid_json_array"), (4, "invalid_json_array")]
+
+
+def test_bodies_keep_number_text_and_must_be_one_array(spark):
+    bodies = ['\n [{"id": 1, "price": 86.440}, {"id": 2, "price": 12345678901234567.1234}]\r\n', '[{"id":9}] x]',
+              '[{"id":8}],[{"id":9}]', '[{"id":7, "title": "say \\"price\\": 5", "price": "20.00"}]', "[]", "[", None]
+    table = spark.createDataFrame([(f"r{i}", 200, "/products", b) for i, b in enumerate(bodies)],
+                                  "request_id STRING, status INT, endpoint STRING, body STRING")
+    decoded = api.parse_product_bodies(table)
+    assert sorted((r.id, r.price) for r in decoded.rows.collect()) == [
+        (1, "86.440"), (2, "12345678901234567.1234"), (7, "20.00")]
+    assert sorted(r.request_id for r in decoded.quarantine.collect()) == ["r1", "r2", "r5", "r6"]
