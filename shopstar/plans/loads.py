@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.functions.money import narrow
 from shopstar.operators import quality
 from shopstar.operators.carts import FACT_COLUMNS, dedupe_carts, fact_lines, with_line_ids
 from shopstar.operators.dimensions import (
-    DIM_PRODUCT_COLUMNS, DIM_USER_COLUMNS, build_dim_date, build_dim_product, build_dim_user,
-    conform_dim_product, conform_dim_user, product_rows_wide, user_rows_wide,
+    CALENDAR_END, CALENDAR_START, DIM_PRODUCT_COLUMNS, DIM_USER_COLUMNS, build_dim_date, build_dim_product,
+    build_dim_user, product_rows_wide, user_rows_wide,
 )
 from shopstar.session import checkpoint_dir
 from shopstar.sources.feeds import Feeds
-from shopstar.storage.warehouse import WarehouseStore, order_month, upsert
+from shopstar.storage.warehouse import TABLE_DDL, WarehouseStore, order_month, upsert
 
 USER_UPDATES = ["email", "city", "phone"]
 PRODUCT_UPDATES = ["price", "rating", "rating_count"]
@@ -82,66 +83,89 @@ def fact_layout(store: WarehouseStore, lines: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("order_month"))
 
 
+SET_ASIDE = "load_set_aside"
+
+
 @dataclass
 class StagedLoad:
-    """A load prepared in staging: the four tables and their wide forms for checks."""
+    """A load prepared in staging: what to publish, with the target types, and what was set aside."""
+
+    tables: dict[str, DataFrame]  # as they are to be published; of the fact, the lines to append
+    set_aside: DataFrame          # table_name, id, line_no, rule
+    lines: DataFrame              # all lines, with unbounded values
+    staged_rows: dict[str, int]
 
-    dim_date: DataFrame
-    dim_user_wide: DataFrame
-    dim_product_wide: DataFrame
-    fact_wide: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        return {"dim_date": self.dim_date.count(), "dim_user": self.dim_user_wide.count(),
-                "dim_product": self.dim_product_wide.count(), "fact_orders": self.fact_wide.count()}
+def _stage_dimension(store: WarehouseStore, table: str, rows: DataFrame, key: str, surrogate: str,
+                     updates: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A batch merged with the stored dimension: all its rows with their keys, the rows to publish, the batch.
+
+    Rows that break a rule carry it in ``rule``. They are not published; a stored row that one of them would
+    have updated stays as it is.
+    """
+    target = store.read(table)
+    batch = store.stage(table, rows.withColumn("rule", quality.broken_rule(rows, table)))
+    merged = upsert(target, batch.drop("rule"), key, surrogate, updates, ["first_batch_id", key])
+    merged = store.stage(f"{table}_merge", merged.join(batch.select(key, "rule"), key, "left"))
+    untouched = target.join(merged.where("rule IS NOT NULL"), key, "left_semi")
+    kept = merged.where("rule IS NULL").select(*target.columns).unionByName(untouched)
+    return merged, store.stage(f"{table}_typed", kept, TABLE_DDL[table]), batch
 
 
 def stage_load(store: WarehouseStore, feeds: Feeds) -> StagedLoad:
-    """Build the dimensions and the fact against them, and write all four to staging."""
-    spark = store.spark
-    dim_user_wide = store.stage("dim_user", build_dim_user(feeds.users, wide=True))
-    dim_product_wide = store.stage("dim_product", build_dim_product(feeds.products, wide=True))
-    current_max = store.read("fact_orders").agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
-    lines = fact_lines(dedupe_carts(feeds.carts), conform_dim_user(dim_user_wide),
-                       conform_dim_product(dim_product_wide), wide=True)
-    fact_wide = store.stage("fact_orders", with_line_ids(lines, start=current_max + 1).select(*FACT_COLUMNS))
-    return StagedLoad(store.stage("dim_date", build_dim_date(spark)), dim_user_wide, dim_product_wide, fact_wide)
-
-
-def publish_load(store: WarehouseStore, staged: StagedLoad) -> None:
-    """Publish a checked load: unseen calendar days, dimension upserts, fact append."""
-    existing_dates = store.read("dim_date")
-    new_days = staged.dim_date.join(existing_dates.select("date_key"), "date_key", "left_anti")
-    store.publish("dim_date", existing_dates.unionByName(new_days.select(*existing_dates.columns)))
-    for table, key, surrogate, updates, columns, wide in [
-        ("dim_user", "user_id", "user_key", USER_UPDATES, DIM_USER_COLUMNS, staged.dim_user_wide),
-        ("dim_product", "product_id", "product_key", PRODUCT_UPDATES, DIM_PRODUCT_COLUMNS, staged.dim_product_wide),
-    ]:
-        target = store.read(table)
-        merged = upsert(target, wide.drop(surrogate), key, surrogate, updates, ["first_batch_id", key])
-        store.publish(table, store.stage(f"{table}_merge", merged).select(*columns))
-    store.append_fact(staged.fact_wide)
+    """Merge the dimensions in staging, resolve the lines against them, and part off rows that break a rule."""
+    stored_days, days = store.read("dim_date"), build_dim_date(store.spark)
+    dim_date = store.stage("dim_date", stored_days.unionByName(days.join(stored_days, "date_key", "left_anti")),
+                           TABLE_DDL["dim_date"])
+    users, dim_user, user_batch = _stage_dimension(
+        store, "dim_user", user_rows_wide(feeds.users), "user_id", "user_key", USER_UPDATES)
+    products, dim_product, product_batch = _stage_dimension(
+        store, "dim_product", product_rows_wide(feeds.products), "product_id", "product_key", PRODUCT_UPDATES)
+
+    lines = fact_lines(dedupe_carts(feeds.carts), users.withColumnRenamed("rule", "user_rule"),
+                       products.withColumn("price", narrow(F.col("price"), 10, 2)).withColumnRenamed("rule", "product_rule"),
+                       user_cols=["user_rule"], product_cols=["product_rule"], wide=True)
+    dated_outside = ~F.col("order_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
+    rule = F.coalesce(F.when(F.col("user_rule").isNotNull(), "set_aside_user"),
+                      F.when(F.col("product_rule").isNotNull(), "set_aside_product"),
+                      F.when(dated_outside, "foreign_key date_key"), quality.broken_rule(lines, "fact_orders"))
+    numbered = with_line_ids(lines.withColumn("rule", rule), start=store.last_line_id() + 1)
+    lines = store.stage("fact_orders", numbered.select(*FACT_COLUMNS, "rule"))
+    fact = store.stage("fact_orders_typed", lines.where("rule IS NULL"), TABLE_DDL["fact_orders"])
+
+    no_line = F.lit(None).cast("int").alias("line_no")
+    parts = [(user_batch, "dim_user", F.col("user_id"), no_line), (product_batch, "dim_product", F.col("product_id"), no_line),
+             (lines, "fact_orders", F.col("order_id"), F.col("line_no"))]
+    set_aside = [df.where("rule IS NOT NULL").select(F.lit(table).alias("table_name"), row_id.alias("id"), line_no, "rule")
+                 for df, table, row_id, line_no in parts]
+    return StagedLoad(
+        {"dim_date": dim_date, "dim_user": dim_user, "dim_product": dim_product, "fact_orders": fact},
+        set_aside[0].unionByName(set_aside[1]).unionByName(set_aside[2]), lines.drop("rule"),
+        {"dim_date": days.count(), "dim_user": user_batch.count(), "dim_product": product_batch.count(),
+         "fact_orders": lines.count()})
 
 
 def warehouse_batch_load(store: WarehouseStore, feeds: Feeds, report=print) -> DataFrame:
-    """Create missing tables, stage everything, report quality, check, publish.
+    """Create missing tables, stage everything, report quality, set bad rows aside, check the rest, publish.
 
-    Publishing happens only when ``constraint_violations`` finds nothing;
-    otherwise every table stays as it was. The quality report is advisory.
+    Rows that break a rule of ``constraint_violations`` are set aside with the rule, and so are the lines of users
+    and products set aside. The rest is published by one commit, unless ``constraint_violations`` still finds
+    something in it; then every table stays as it was. The quality report is advisory.
     """
-    spark = store.spark
     store.create_missing()
     staged = stage_load(store, feeds)
-    checks = quality.quality_checks(staged.fact_wide).collect()  # five rows
+    checks = quality.quality_checks(staged.lines).collect()  # five rows
     report("\n".join(f"{r['check']}: {r['violations']} {r['status']}" for r in checks))
-    violations = quality.constraint_violations(staged.dim_date, staged.dim_user_wide, staged.dim_product_wide,
-                                               staged.fact_wide)
-    clean = violations.limit(1).count() == 0
-    counts = staged.counts()
-    if clean:
-        publish_load(store, staged)
-    rows = [(t, counts[t], clean) for t in TABLES]
-    return spark.createDataFrame(rows, "table_name STRING, staged_rows BIGINT, published BOOLEAN")
+    clean = quality.constraint_violations(*(staged.tables[t] for t in TABLES)).limit(1).count() == 0
+    with store.together():
+        store.append_rows(SET_ASIDE, staged.set_aside)
+        if clean:
+            for table in TABLES[:3]:
+                store.publish(table, staged.tables[table])
+            store.append_fact(staged.tables["fact_orders"], numbered=True)
+    rejected = {r["table_name"]: r["count"] for r in staged.set_aside.groupBy("table_name").count().collect()}
+    rows = [(t, staged.staged_rows[t], rejected.get(t, 0), clean) for t in TABLES]
+    return store.spark.createDataFrame(rows, "table_name STRING, staged_rows BIGINT, rejected_rows BIGINT, published BOOLEAN")
 
 
 def staged_publish(store: WarehouseStore, feeds: Feeds) -> DataFrame:
@@ -150,7 +174,7 @@ def staged_publish(store: WarehouseStore, feeds: Feeds) -> DataFrame:
     latest = store.commits().groupBy("table_name").agg(
         F.max("version").alias("version"), F.max_by("rows", "version").alias("committed_rows"))
     return result.join(latest, "table_name", "left").select(
-        "table_name", "staged_rows", "published", "version", "committed_rows")
+        "table_name", "staged_rows", "rejected_rows", "published", "version", "committed_rows")
 
 
 def register_views(w_tables: dict[str, DataFrame]) -> None:

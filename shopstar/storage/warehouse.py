@@ -5,13 +5,15 @@ Layout under a warehouse root folder:
 * ``{table}/v{n}-{token}/``  one immutable version of a dimension table
 * ``fact_orders/``           the fact, partitioned by ``order_month``; each
                              row carries the ``load_id`` of its append
+* ``{log}/load_id={id}/``     rows appended to a side table, such as set-aside rows
 * ``_staging/{table}/{token}/`` a batch written with the target types
 * ``_commits/``              append-only commit log (Parquet, written by Spark)
 
 A publish writes the new version completely, then appends one commit row.
 Readers resolve a table through the commit log, so they see the old or the
-new version, never a mix; a fact append is visible once its ``load_id`` is
+new version, never a mix; an append is visible once its ``load_id`` is
 committed. Rows of an append that failed before its commit stay invisible.
+Changes made inside ``together()`` are committed by one write, all or none.
 One writer at a time is assumed, as for any single-writer warehouse job.
 """
 
@@ -19,8 +21,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,66 +90,82 @@ def order_month(order_date: Column) -> Column:
     return F.date_format(order_date, "yyyy-MM")
 
 
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass
 class WarehouseStore:
     """A warehouse root folder and the session that reads and writes it."""
 
     spark: SparkSession
     root: str
-    _log: list | None = None
+    _newest: dict[str, dict] | None = None
+    _pending: list[tuple] | None = None
 
     # -- commit log ----------------------------------------------------------------
 
-    def _entries(self) -> list[dict]:
-        """The commit log, read once; this store appends its own commits to it.
-
-        The single-writer assumption makes the in-memory copy exact, and
-        saves a Spark job per table lookup.
-        """
-        if self._log is None:
-            self._log = [r.asDict() for r in self.commits().collect()]  # one row per commit
-        return self._log
-
     @property
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
-        except Exception:  # no commit written yet
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _commit(self, table: str, version: int, path: str, load_id: str | None,
-                batch_id: int | None, rows: int) -> None:
-        row = [(table, version, path, load_id, batch_id, rows, dt.datetime.now())]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_path)
-        self._remember(row)
-
-    def _remember(self, rows: list[tuple]) -> None:
-        names = [part.split(" ")[0] for part in COMMIT_SCHEMA.split(", ")]
-        self._entries().extend(dict(zip(names, r)) for r in rows)
+        return read_if_written(self.spark, COMMIT_SCHEMA, self._commits_path)
 
     def _latest(self, table: str) -> dict | None:
-        mine = [e for e in self._entries() if e["table_name"] == table]
-        return max(mine, key=lambda e: e["version"]) if mine else None
-
-    def record_batches(self, table: str, batch_ids: list[int]) -> None:
-        """Record extraction runs applied to ``table`` (one commit row each, one write)."""
-        now = dt.datetime.now()
+        """The newest commit of a table. One row per table is read once and then kept up to date."""
+        if self._newest is None:
+            newest = self.commits().groupBy("table_name").agg(
+                F.max_by(F.struct("version", "path"), "version").alias("c")).select("table_name", "c.*")
+            self._newest = {r["table_name"]: r.asDict() for r in newest.collect()}
+        return self._newest.get(table)
+
+    def _next_version(self, table: str) -> int:
         latest = self._latest(table)
-        version = (latest["version"] + 1) if latest else 1
-        rows = [(table, version, "", None, int(b), 0, now) for b in batch_ids]
-        if rows:
+        return latest["version"] + 1 if latest else 1
+
+    def _commit(self, rows: list[tuple]) -> None:
+        """Commit now, or at the end of the surrounding ``together()``. One task writes one file, so all or none."""
+        for row in rows:
+            self._latest(row[0])
+            self._newest[row[0]] = {"version": row[1], "path": row[2]}
+        if self._pending is not None:
+            self._pending.extend(rows)
+        elif rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._commits_path)
-            self._remember(rows)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Changes made inside become visible at once when the block ends, and never if it fails."""
+        self._pending = []
+        try:
+            yield
+            rows, self._pending = self._pending, None
+            self._commit(rows)
+        except BaseException:
+            self._pending = self._newest = None
+            raise
+
+    def record_batches(self, table: str, batch_ids: list[int]) -> None:
+        """Record extraction runs applied to ``table``, one commit row each."""
+        version, now = self._next_version(table), dt.datetime.now()
+        self._commit([(table, version, "", None, int(b), 0, now) for b in batch_ids])
 
     def recorded_batches(self, table: str) -> DataFrame:
         """Batch ids already committed to ``table``."""
-        ids = sorted({e["batch_id"] for e in self._entries()
-                      if e["table_name"] == table and e["batch_id"] is not None})
-        return self.spark.createDataFrame([(b,) for b in ids], "batch_id BIGINT")
+        mine = self.commits().where((F.col("table_name") == table) & F.col("batch_id").isNotNull())
+        return mine.select("batch_id").distinct()
+
+    def _committed(self, rows: DataFrame, table: str) -> DataFrame:
+        loads = self.commits().where(F.col("table_name") == table).select("load_id")
+        return rows.join(loads, "load_id", "left_semi")
 
     # -- tables --------------------------------------------------------------------
 
@@ -167,15 +188,26 @@ class WarehouseStore:
     def read(self, table: str) -> DataFrame:
         """The committed contents of ``table``."""
         if table == "fact_orders":
-            loads = sorted({e["load_id"] for e in self._entries()
-                            if e["table_name"] == "fact_orders" and e["load_id"] is not None})
-            fact = self.spark.read.schema(FACT_STORAGE_DDL).parquet(f"{self.root}/fact_orders")
-            return fact.where(F.col("load_id").isin(loads)).select(*_columns(FACT_ORDERS_DDL))
+            return self._committed(self._stored_fact(), table).select(*_columns(FACT_ORDERS_DDL))
         latest = self._latest(table)
         if latest is None:
             raise KeyError(f"table {table} has no committed version")
         return self.spark.read.schema(TABLE_DDL[table]).parquet(latest["path"])
 
+    def _stored_fact(self) -> DataFrame:
+        return self.spark.read.schema(FACT_STORAGE_DDL).parquet(f"{self.root}/fact_orders")
+
+    def append_rows(self, name: str, df: DataFrame) -> None:
+        """Append to a side table, such as a report or rows set aside."""
+        load_id = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/{name}/load_id={load_id}")
+        self._commit([(name, self._next_version(name), f"{self.root}/{name}", load_id, None, -1, dt.datetime.now())])
+
+    def read_rows(self, name: str, schema: str) -> DataFrame:
+        """The committed rows of a side table."""
+        rows = read_if_written(self.spark, f"{schema}, load_id STRING", f"{self.root}/{name}")
+        return self._committed(rows, name).drop("load_id")
+
     def stage(self, name: str, df: DataFrame, ddl: str | None = None) -> DataFrame:
         """Write a batch to its own staging folder and read it back.
 
@@ -189,31 +221,32 @@ class WarehouseStore:
 
     def publish(self, table: str, df: DataFrame, batch_id: int | None = None) -> str:
         """Write ``df`` as the next version of a dimension table, then commit it."""
-        latest = self._latest(table)
-        version = (latest["version"] + 1) if latest else 1
+        version = self._next_version(table)
         path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
         conform(df, TABLE_DDL[table]).write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._commit(table, version, path, None, batch_id, rows)
+        self._commit([(table, version, path, None, batch_id, rows, dt.datetime.now())])
         return path
 
     def _write_fact(self, lines: DataFrame, load_id: str | None, batch_id: int | None) -> int:
         typed = conform(lines, FACT_ORDERS_DDL)
         stored = typed.withColumn("load_id", F.lit(load_id).cast("string")).withColumn(
             "order_month", order_month(F.col("order_date")))
-        # co-locate each month's rows so every partition folder gets few files
-        (stored.repartition("order_month").sortWithinPartitions("order_id", "line_no")
+        # each month gets few files; a month too large for one task is split over several
+        (stored.hint("rebalance", "order_month").sortWithinPartitions("order_id", "line_no")
          .write.mode("append").partitionBy("order_month").parquet(f"{self.root}/fact_orders"))
-        latest = self._latest("fact_orders")
-        version = (latest["version"] + 1) if latest else 1
-        rows = -1 if load_id is None else lines.count()
-        self._commit("fact_orders", version, f"{self.root}/fact_orders", load_id, batch_id, rows)
+        rows = -1 if load_id is None else self._stored_fact().where(F.col("load_id") == load_id).count()
+        self._commit([("fact_orders", self._next_version("fact_orders"), f"{self.root}/fact_orders", load_id, batch_id,
+                       rows, dt.datetime.now())])
         return rows
 
-    def append_fact(self, lines: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def last_line_id(self) -> int:
+        return self.read("fact_orders").agg(F.max("order_line_id")).first()[0] or 0
+
+    def append_fact(self, lines: DataFrame, batch_id: int | None = None, numbered: bool = False) -> DataFrame:
         """Append lines numbered after the current maximum ``order_line_id``.
 
-        Lines are numbered in (order_id, line_no) order. Under a batch id
+        Lines are numbered in (order_id, line_no) order, unless they come ``numbered``. Under a batch id
         already recorded nothing is appended; without a batch id every call
         appends. Returns the appended lines as stored.
         """
@@ -221,12 +254,12 @@ class WarehouseStore:
             seen = self.recorded_batches("fact_orders").where(F.col("batch_id") == batch_id).count()
             if seen:
                 return self.spark.createDataFrame([], FACT_ORDERS_DDL)
-        current_max = self.read("fact_orders").agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
-        numbered = dense_index(lines.drop("order_line_id"), ["order_id", "line_no"], "order_line_id",
-                               start=current_max + 1)
+        if not numbered:
+            lines = dense_index(lines.drop("order_line_id"), ["order_id", "line_no"], "order_line_id",
+                                start=self.last_line_id() + 1)
         load_id = uuid.uuid4().hex
-        self._write_fact(numbered, load_id=load_id, batch_id=batch_id)
-        return self.read("fact_orders").where(F.col("order_line_id") > current_max)
+        self._write_fact(lines, load_id=load_id, batch_id=batch_id)
+        return self._stored_fact().where(F.col("load_id") == load_id).select(*_columns(FACT_ORDERS_DDL))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, surrogate: str, update_cols: list[str],

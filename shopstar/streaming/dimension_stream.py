@@ -12,7 +12,6 @@ of (first run, id). Each merge publishes a new version of the dimension.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstar.operators.dimensions import DIM_USER_COLUMNS, user_rows_wide
@@ -29,14 +28,16 @@ class UserUpserter:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         applied = self.store.recorded_batches("dim_user_runs")
-        pending = batch.join(F.broadcast(applied), "batch_id", "left_anti").persist()
+        pending = batch.join(applied, "batch_id", "left_anti").persist()
         runs = [r["batch_id"] for r in pending.select("batch_id").distinct().collect()]  # run ids only
         if runs:
             staged = self.store.stage("dim_user_stream", user_rows_wide(pending))
             merged = upsert(self.store.read("dim_user"), staged, "user_id", "user_key", USER_UPDATES,
                             ["first_batch_id", "user_id"])
-            self.store.publish("dim_user", self.store.stage("dim_user_merge", merged).select(*DIM_USER_COLUMNS))
-            self.store.record_batches("dim_user_runs", sorted(runs))
+            merged = self.store.stage("dim_user_merge", merged)
+            with self.store.together():
+                self.store.publish("dim_user", merged.select(*DIM_USER_COLUMNS))
+                self.store.record_batches("dim_user_runs", sorted(runs))
         pending.unpersist()
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ epoch-logged sink, so a replayed micro-batch adds nothing.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,7 +27,7 @@ from shopstar.streaming.sinks import EpochTable
 LINE_SCHEMA = (
     "order_line_id BIGINT, order_id BIGINT, line_no INT, date_key INT, user_key BIGINT, product_key BIGINT, order_date DATE, "
     "quantity SMALLINT, unit_price DECIMAL(10,2), discount_pct DECIMAL(5,2), discount_amt DECIMAL(10,2), "
-    "net_price DECIMAL(10,2), revenue DECIMAL(12,2), first_line BOOLEAN"
+    "net_price DECIMAL(10,2), revenue DECIMAL(12,2)"
 )
 CART_LINES = "array<struct<productId: bigint, quantity: int>>"
 ARRIVAL_SCHEMA = ("id BIGINT, userId BIGINT, date TIMESTAMP_NTZ, products_json STRING, batch_id BIGINT, "
@@ -72,15 +72,13 @@ class FactAppender:
         carts = arrivals.select("id", "userId", "date", F.from_json("products_json", CART_LINES).alias("products"),
                                 "batch_id")
         lines = fact_lines(carts, self.dim_user, self.dim_product)
-        first = F.row_number().over(Window.partitionBy("order_id").orderBy("line_no")) == 1
         start = self.lines.read().agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
-        numbered = dense_index(lines.withColumn("first_line", first), ["order_id", "line_no"],
-                               "order_line_id", start=start + 1)
-        self.lines.write(numbered.select(*FACT_COLUMNS, "first_line"), epoch)
+        numbered = dense_index(lines, ["order_id", "line_no"], "order_line_id", start=start + 1)
+        self.lines.write(numbered.select(*FACT_COLUMNS), epoch)
 
     def read(self) -> DataFrame:
         """All appended lines."""
-        return self.lines.read().select(*FACT_COLUMNS)
+        return self.lines.read()
 
 
 def start_fact_append(carts_stream: DataFrame, dim_user: DataFrame, dim_product: DataFrame, sink_dir: str,

@@ -5,11 +5,14 @@ all but one of equal rows within the run), rows without a valid user, empty
 carts and lines with a NULL, zero or negative quantity. Cart ids already
 seen are kept in an epoch-logged table, so the counts survive restarts and
 a replayed micro-batch is not counted twice. A run with any non-zero count
-raises an alert through the ``alert`` callback.
+raises an alert through the ``alert`` callback, which logs a warning by
+default. It is called before the counts are stored: after a stop an alert may
+come twice, but none is lost.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,9 +24,14 @@ from shopstar.streaming.sinks import EpochTable
 MONITOR_SCHEMA = ("batch_id BIGINT, rows BIGINT, repeat_rows BIGINT, no_user BIGINT, empty_carts BIGINT, "
                   "bad_quantity_lines BIGINT")
 FIRST_SEEN_SCHEMA = "id BIGINT, first_batch_id BIGINT"
+LOG = logging.getLogger(__name__)
 COUNTS = ["repeat_rows", "no_user", "empty_carts", "bad_quantity_lines"]
 
 
+def log_alert(counts: dict) -> None:
+    LOG.warning("cart run %s: %s", counts["batch_id"], {name: counts[name] for name in COUNTS if counts[name]})
+
+
 def run_counts(carts: DataFrame, first_seen: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Per run counts of a set of cart rows, given ids first seen in earlier micro-batches."""
     per_row = carts.join(user_ids.select(F.col("id").alias("userId"), F.lit(True).alias("_known")),
@@ -52,7 +60,7 @@ def run_counts(carts: DataFrame, first_seen: DataFrame, user_ids: DataFrame) ->
 
 
 class QualityMonitor:
-    def __init__(self, sink_dir: str, user_ids: DataFrame, alert: Callable[[dict], None] = print):
+    def __init__(self, sink_dir: str, user_ids: DataFrame, alert: Callable[[dict], None] = log_alert):
         spark = user_ids.sparkSession
         self.counts = EpochTable(spark, f"{sink_dir}/runs", MONITOR_SCHEMA)
         self.first_seen = EpochTable(spark, f"{sink_dir}/first_seen", FIRST_SEEN_SCHEMA)
@@ -67,22 +75,21 @@ class QualityMonitor:
         seen = self.first_seen.read().select("id", "first_batch_id")
         if not counts_done:
             counts = run_counts(carts, seen, self.user_ids).persist()
-            self.counts.write(counts, epoch)
             for row in counts.collect():  # one row per extraction run of the micro-batch
                 if any(row[c] for c in COUNTS):
                     self.alert(row.asDict())
+            self.counts.write(counts, epoch)
             counts.unpersist()
         new_ids = carts.groupBy("id").agg(F.min("batch_id").alias("first_batch_id")).join(seen, "id", "left_anti")
         self.first_seen.write(new_ids, epoch)
         carts.unpersist()
 
     def read(self) -> DataFrame:
-        return self.counts.read().select("batch_id", "rows", "repeat_rows", "no_user", "empty_carts",
-                                         "bad_quantity_lines")
+        return self.counts.read()
 
 
 def start_quality_monitor(carts_stream: DataFrame, user_ids: DataFrame, sink_dir: str, checkpoint: str,
-                          alert: Callable[[dict], None] = print,
+                          alert: Callable[[dict], None] = log_alert,
                           available_now: bool = True) -> tuple[StreamingQuery, QualityMonitor]:
     monitor = QualityMonitor(sink_dir, user_ids, alert)
     writer = carts_stream.writeStream.foreachBatch(monitor).option("checkpointLocation", checkpoint)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from feeds import cart, make_feeds, product, user
@@ -71,23 +72,72 @@ def test_append_numbers_after_the_maximum_and_honours_batch_ids(spark):
 def test_batch_load_publishes_clean_input_and_doubles_the_fact_when_repeated(spark):
     s = store(spark)
     feeds = small_feeds(spark)
-    first = {r.table_name: (r.staged_rows, r.published) for r in loads.warehouse_batch_load(s, feeds, report=lambda t: None).collect()}
-    assert first == {"dim_date": (1169, True), "dim_user": (3, True), "dim_product": (3, True),
-                     "fact_orders": (5, True)}
-    loads.warehouse_batch_load(s, feeds, report=lambda t: None)
+    assert quiet_load(s, feeds) == {"dim_date": (1169, 0, True), "dim_user": (3, 0, True), "dim_product": (3, 0, True),
+                                    "fact_orders": (5, 0, True)}
+    quiet_load(s, feeds)
     assert s.read("dim_user").count() == 3 and s.read("dim_date").count() == 1169
     assert s.read("fact_orders").count() == 10
 
 
-def test_a_load_breaking_a_constraint_publishes_nothing(spark):
+def quiet_load(s, feeds):
+    return {r.table_name: tuple(r)[1:] for r in loads.warehouse_batch_load(s, feeds, report=lambda t: None).collect()}
+
+
+def test_rows_that_break_a_rule_are_set_aside_with_their_lines(spark):
     s = store(spark)
-    feeds = small_feeds(spark)
-    loads.warehouse_batch_load(s, feeds, report=lambda t: None)
-    before = s.read("fact_orders").count()
-    bad = make_feeds(spark, [product(1, title="x" * 201)], [user(5)], [cart(300, 5, [(1, 1)])])
-    result = {r.table_name: r.published for r in loads.warehouse_batch_load(s, bad, report=lambda t: None).collect()}
-    assert not any(result.values())
-    assert s.read("fact_orders").count() == before and s.read("dim_product").count() == 3
+    quiet_load(s, small_feeds(spark))
+    bad = make_feeds(spark, [product(1, title="x" * 201, price="1.00"), product(2, price="3.00")], [user(5)],
+                     [cart(300, 5, [(1, 1), (2, 1)])])
+    assert quiet_load(s, bad) == {"dim_date": (1169, 0, True), "dim_user": (1, 0, True), "dim_product": (2, 1, True),
+                                  "fact_orders": (2, 1, True)}
+    prices = {r.product_id: r.price for r in s.read("dim_product").collect()}
+    assert prices == {1: Decimal("109.95"), 2: Decimal("3.00"), 7: Decimal("9.99")}
+    assert [r.line_no for r in s.read("fact_orders").where("order_id = 300").collect()] == [2]
+    aside = s.read_rows(loads.SET_ASIDE, "table_name STRING, id BIGINT, line_no INT, rule STRING").collect()
+    assert sorted(tuple(r) for r in aside if r.id != 300) == [("dim_product", 1, None, "max_length title")]
+    assert [tuple(r) for r in aside if r.id == 300] == [("fact_orders", 300, 1, "set_aside_product")]
+
+
+def test_nothing_is_published_while_a_constraint_is_broken(spark, monkeypatch):
+    s = store(spark)
+    found = spark.createDataFrame([("dim_user",)], "table_name STRING")
+    monkeypatch.setattr(loads.quality, "constraint_violations", lambda *tables: found)
+    assert not any(published for _, _, published in quiet_load(s, small_feeds(spark)).values())
+    assert all(s.read(table).count() == 0 for table in loads.TABLES)
+
+
+def test_lines_of_a_later_load_carry_the_stored_keys(spark):
+    s = store(spark)
+    quiet_load(s, small_feeds(spark))
+    keys = {r.user_id: r.user_key for r in s.read("dim_user").collect()}
+    quiet_load(s, make_feeds(spark, [product(4), product(7)], [user(1), user(8)],
+                             [cart(400, 8, [(7, 1)]), cart(401, 1, [(4, 1)]), cart(402, 3, [(2, 1)])]))
+    users = {r.user_key: r.user_id for r in s.read("dim_user").collect()}
+    products = {r.product_key: r.product_id for r in s.read("dim_product").collect()}
+    new = s.read("fact_orders").where("order_id >= 400").collect()
+    assert {(r.order_id, users[r.user_key], products[r.product_key]) for r in new} == {(400, 8, 7), (401, 1, 4), (402, 3, 2)}
+    assert all(users[key] == user_id for user_id, key in keys.items())
+
+
+def test_a_load_stopped_before_its_commit_leaves_no_trace(spark, monkeypatch):
+    from shopstar.plans import incremental
+
+    feeds = make_feeds(spark, [product(1)], [user(5)], [cart(100, 5, [(1, 1)], batch=20240101),
+                                                               cart(101, 5, [(1, 2)], date=None, batch=20240101)])
+    s = store(spark)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # facts and dimensions are written by then
+        m.setattr(WarehouseStore, "record_batches", stop)
+        with pytest.raises(RuntimeError):
+            incremental.incremental_batch_load(s, feeds)
+    assert s.read("fact_orders").count() == s.read("dim_user").count() == 0
+    again = WarehouseStore(spark, s.root)
+    report = incremental.incremental_batch_load(again, feeds).collect()
+    assert [(r.new_users, r.new_orders, r.new_lines, r.rejected_rows) for r in report] == [(1, 2, 2, 0)]
+    assert sorted(r.order_id for r in again.read("fact_orders").collect()) == [100, 101]
 
 
 def test_incremental_load_resumes_without_reloading_a_run(spark):
