@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
 
 from shopstar.operators import carts as _carts
-from shopstar.operators.dimensions import build_dim_date as _build_dim_date
+from shopstar.operators.dimensions import build_dim_date as _build_dim_date, product_rows_wide as _product_rows_wide
 from shopstar.operators import history as _history
 from shopstar.operators import models as _models
 from shopstar.operators import sketches as _sketches
@@ -367,7 +367,8 @@ def user_geo_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 
 
 def category_from_text(spark: SparkSession, root: str) -> DataFrame:
-    predictions, _ = _models.category_from_text(_wh(spark, root).dim_product)
+    predictions, _ = _models.category_from_text(
+        _product_rows_wide(_wh(spark, root).feeds.products, whole_texts=True))
     return predictions
 
 

@@ -135,8 +135,12 @@ def user_rows_wide(users: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFra
     )
 
 
-def product_rows_wide(products: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Cleaned product rows, one per id, before keys and declared precision."""
+def product_rows_wide(products: DataFrame, keys: tuple[str, ...] = ("id",), whole_texts: bool = False) -> DataFrame:
+    """Cleaned product rows, one per id, before keys and declared precision.
+
+    The dimension stores the first 300 characters of a description; ``whole_texts`` keeps all of it.
+    """
+    description = or_empty(F.col("early.description"))
     folded = _fold_versions(
         products,
         early={
@@ -154,7 +158,7 @@ def product_rows_wide(products: DataFrame, keys: tuple[str, ...] = ("id",)) -> D
         or_empty(F.col("early.title")).alias("title"),
         parse_price(F.col("late.price")).alias("price"),
         or_empty(title_case_letter_runs(F.col("early.category"))).alias("category"),
-        F.substring(or_empty(F.col("early.description")), 1, 300).alias("description"),
+        (description if whole_texts else F.substring(description, 1, 300)).alias("description"),
         or_empty(F.col("early.image")).alias("image_url"),
         round_half_up(F.col("late.rate").cast("decimal(38,18)"), 1).alias("rating"),
         F.col("late.count").cast("int").alias("rating_count"),

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from feeds import make_feeds, product
 from shopstar import jobs
 from shopstar.operators import models
+from shopstar.operators.dimensions import product_rows_wide
 from shopstar.plans.warehouse import Warehouse
 
 
@@ -40,6 +42,23 @@ def test_category_model_predicts_known_labels_and_reports_held_out_accuracy(spar
     assert accuracy is not None and 0.0 <= accuracy <= 1.0
 
 
+def test_category_is_learned_from_words_far_down_the_description(spark):
+    far = "plain words " * 40
+    products = [product(i, category=c, description=far + w) for i, (c, w) in enumerate(
+        [("toys", "puzzle"), ("garden", "shovel")] * 20 + [("", "puzzle"), (None, "shovel")])]
+    rows = product_rows_wide(make_feeds(spark, products, [], []).products, whole_texts=True)
+    predictions, held_out_accuracy = models.category_from_text(rows, test_fraction=0.3)
+    assert {r.product_id: r.predicted_category for r in predictions.collect()} == {40: "Toys", 41: "Garden"}
+    assert held_out_accuracy > 0.9  # naming one category for all would give about 0.5
+
+
+def test_geo_clusters_with_many_customers_at_one_point(spark):
+    places = [(0.0, 0.0)] * 200 + [(50.0, 50.0)] * 200 + [(50.0, 50.1), (0.0, 0.1)]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "user_id BIGINT, lat DOUBLE, lng DOUBLE")
+    rows = models.user_geo_clusters(points, 4).collect()
+    assert {places[r.user_id]: (r.center_lat, r.center_lng) for r in rows} == {p: p for p in places}
+
+
 def test_rfm_scores_are_quintiles_one_to_five(spark, small_root):
     rows = jobs.customer_rfm_scores(spark, small_root).collect()
     assert rows and all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in rows)
