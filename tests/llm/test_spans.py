@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shopstar.llm import credentials, personal_data
-from texts import ODD, documents, prose
+from texts import ODD, documents
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
