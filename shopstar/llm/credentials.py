@@ -25,8 +25,11 @@ FORMATS = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),  # a shorter run fails wherever a match starts in it
 ]
-CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ -]?key)["']?"""
-                     r"""(?:\x20+(?:is|was)\x20+|\x20*[:=]\x20*)["']?([!-~]{6,64})""", re.IGNORECASE | re.ASCII)
+#: A value in quotes ends at the closing one, any other at white space. Names such as DB_PASSWORD count too.
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ -]?key)["']?"""
+                     r"""(?:\x20+(?:is|was)\x20+|\x20*[:=]\x20*)"""
+                     r"""(?:"(?P<double>(?:[!#-\[\]-~]|\\[!-~])*+)"|'(?P<single>(?:[!-&(-\[\]-~]|\\[!-~])*+)'|"""
+                     r"""["']?(?P<bare>[!-~]{6,}+))""", re.IGNORECASE | re.ASCII)
 
 #: Common passwords and the words that describe them, most frequent first.
 COMMON = """password admin welcome letmein monkey dragon master login qwerty abc iloveyou sunshine princess football
@@ -45,6 +48,7 @@ def guess_cost(value: str) -> float:
     """log10 of the guesses that a value takes, by its cheapest cut into segments."""
     size, lower = len(value), value.lower()
     best = [0.0] + [float("inf")] * size
+    repeat = walk = 0  # ends of the runs that position i lies in
     for i in range(size):
         def offer(end: int, cost: float) -> None:
             best[end] = min(best[end], best[i] + cost)
@@ -57,7 +61,7 @@ def guess_cost(value: str) -> float:
                 offer(end, log10(RANK[lower[i:end]] + 1) + log10(2) * capitals)
         if date := DATE.match(value, i):
             offer(date.end(), log10(150 * 12 ** (len(date[0]) > 4) * 31 ** (len(date[0]) > 7)))
-        repeat = walk = i + 1
+        repeat, walk = max(repeat, i + 1), max(walk, i + 1)
         while repeat < size and value[repeat] == own:
             repeat += 1
         while walk < size and lower[walk - 1 : walk + 1] in NEXT_KEYS:
@@ -76,8 +80,10 @@ def find_spans(text: str, hardest: float) -> list[tuple[int, int, str]]:
              if len(m[group]) >= least]
     known = list(found)
     for m in CONTEXT.finditer(text):
-        value = m[1].rstrip(".,;:!?\"')")
-        start, end = m.start(1), m.start(1) + len(value)
+        value = m[m.lastgroup]
+        if m.lastgroup == "bare":  # marks that close a sentence
+            value = value.rstrip(".,;:!?\"')")
+        start, end = m.start(m.lastgroup), m.start(m.lastgroup) + len(value)
         if all(end <= a or b <= start for a, b, _ in known) and len(value) >= 6 and guess_cost(value) >= hardest:
             found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], order[s[2]]))

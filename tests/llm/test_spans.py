@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -61,6 +62,23 @@ def test_secrets_of_known_formats_and_hard_values(spark):
     assert hard.text[hard.secrets[0].start : hard.secrets[0].end] == "f7Kq-x02zP"
 
 
+@pytest.mark.parametrize("before,value,after", [
+    ("the token is ", "eyJhbGciOi.J9_x-Kq7" * 8, ", keep it"), ("DB_PASSWORD=", "p@ssW0rd!x9", "\n"),
+    ("dbPassword: ", "p@ssW0rd!x9", ""), ('{"password":"', "p@ssW0rd!x9!", '","name":"somebody"}'),
+    ("secret='", 'p@"ssW0rd!x9', "' "), ('pwd="', "p@ssW0rd!x9", " unclosed")])
+def test_hard_values_are_marked_up_to_their_end(before, value, after):
+    spans = credentials.find_spans(before + value + after, 8.0)
+    assert (len(before), len(before + value), "guess") in spans
+
+
+def test_long_runs_are_scored_in_linear_time():
+    started = time.process_time()
+    assert credentials.guess_cost("a" * 100_000) < 8
+    assert credentials.guess_cost("qw" * 50_000) < 8
+    assert len(credentials.find_spans("password=" * 20_000 + "'" * 100_000, 8.0)) > 0
+    assert time.process_time() - started < 20
+
+
 @pytest.mark.parametrize("easy,hard", [("password", "pzsswqrx"), ("aaaaaaaa", "aqzmtkvb"), ("19991231", "57391842"),
                                        ("asdfghjk", "adhksgfj"), ("Welcome2020", "Wolcqme7391")])
 def test_patterns_make_a_value_cheaper_to_guess(easy, hard):
