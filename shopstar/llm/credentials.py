@@ -9,7 +9,9 @@ brute force, found by dynamic programming. ``password: changeme`` is cheap,
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -78,13 +80,16 @@ def find_spans(text: str, hardest: float) -> list[tuple[int, int, str]]:
     order = {kind: k for k, (kind, *_) in enumerate(FORMATS)} | {"guess": len(FORMATS)}
     found = [(*m.span(), kind) for kind, pattern, group, least in FORMATS for m in pattern.finditer(text)
              if len(m[group]) >= least]
-    known = list(found)
+    known = sorted(found)
+    starts, reach = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max))
     for m in CONTEXT.finditer(text):
         value = m[m.lastgroup]
         if m.lastgroup == "bare":  # marks that close a sentence
             value = value.rstrip(".,;:!?\"')")
         start, end = m.start(m.lastgroup), m.start(m.lastgroup) + len(value)
-        if all(end <= a or b <= start for a, b, _ in known) and len(value) >= 6 and guess_cost(value) >= hardest:
+        before = bisect_right(starts, start)
+        covered = before and reach[before - 1] >= end
+        if not covered and len(value) >= 6 and guess_cost(value) >= hardest:
             found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], order[s[2]]))
 
@@ -93,8 +98,8 @@ def find_secrets(docs: DataFrame, hardest: float = 8.0) -> DataFrame:
     """All rows and columns of ``docs`` with ``secrets``: start, end (exclusive, in characters) and kind of each.
 
     Kinds are ``assign``, ``access`` and ``hex``, which may overlap, and ``guess`` for
-    values after a credential word that none of them covers and that take at
-    least 10 ** ``hardest`` guesses. A null text has none.
+    values after a credential word that none of them covers completely and that
+    take at least 10 ** ``hardest`` guesses. A null text has none.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,11 @@ def test_hard_values_are_marked_up_to_their_end(before, value, after):
     assert (len(before), len(before + value), "guess") in spans
 
 
+def test_a_value_that_a_known_format_covers_in_part_is_marked_whole():
+    assert credentials.find_spans("password=Tr0ub4dor!&3xyz", 8.0) == [(0, 18, "assign"), (9, 24, "guess")]
+    assert credentials.find_spans("password=Tr0ub4dor3xyz", 8.0) == [(0, 22, "assign")]
+
+
 def test_long_runs_are_scored_in_linear_time():
     started = time.process_time()
     assert credentials.guess_cost("a" * 100_000) < 8
