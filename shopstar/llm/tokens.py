@@ -37,6 +37,9 @@ class PieceEncoder:
         #: Whether the tokenizer itself lower-cases texts and makes all white space blanks.
         self.folds = tokenizer.normalizer is not None and all(
             tokenizer.normalizer.normalize_str(x) == chr(_FOLDED[ord(x)]) for x in told_apart)
+        #: Strings that the tokenizer takes out of a text before anything else, folded.
+        self.added = [_FOLDED[np.frombuffer(token.content.encode(), np.uint8)].tobytes()
+                      for token in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -60,18 +63,30 @@ class PieceEncoder:
 
 @cache
 def load_tokenizer(path: str) -> PieceEncoder:
-    """The tokenizer of a file on the executor; strings of special tokens are ordinary text."""
+    """The tokenizer of a file on the executor."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(tokenizer)
+    return PieceEncoder(Tokenizer.from_file(path))
 
 
-def cuts(block: Block) -> np.ndarray:
+def added_tokens(encoder: PieceEncoder, folded: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of all places where an added token may stand, in any case of letters."""
+    text, found = folded.tobytes(), []
+    for token in encoder.added:
+        at = text.find(token)
+        while at >= 0:
+            found.append((at, at + len(token)))
+            at = text.find(token, at + 1)
+    return found
+
+
+def cuts(block: Block, whole: list[tuple[int, int]]) -> np.ndarray:
     """Where pieces start: at each text, before white space, and before a mark that follows a letter.
 
+    The spans in ``whole`` are neither cut nor parted from what is next to them,
+    as an added token may depend on it.
+
     Split patterns of the supported tokenizers always end a match there: a
     match takes white space only at its start, and letters never share one with
     marks, apart from the apostrophe, which is left alone. Behind a character
@@ -83,6 +98,8 @@ def cuts(block: Block) -> np.ndarray:
     space, mark = SPACE[data], _MARK[data]
     start[1:] = (space[1:] & _SOLID[data[:-1]]) | (mark[1:] & _LETTER[data[:-1]])
     start[2:] |= space[2:] & (data[:-2] == 0xC3) & (data[1:-1] >= 0x80)
+    for a, b in whole:
+        start[a : b + 1] = False
     first = block.offsets[:-1]
     start[first[first < len(data)]] = True
     return np.flatnonzero(start)
@@ -90,13 +107,17 @@ def cuts(block: Block) -> np.ndarray:
 
 def encode_block(encoder: PieceEncoder, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end (unsigned 32-bit), and where each text's ids start (one more at the end)."""
-    starts = cuts(block)
+    data, folded = block.data, _FOLDED[block.data]
+    whole = added_tokens(encoder, folded)
+    starts = cuts(block, whole)
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
-    edges = pa.py_buffer(np.append(starts, len(block.data)).astype(np.int64))
-    data = block.data
+    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     if encoder.folds:  # but a letter that may combine with the character after it stays
-        data = np.where(np.append(data[1:], 0) < 0x80, _FOLDED[data], data)
+        folded = np.where(np.append(data[1:], 0) < 0x80, folded, data)
+        for a, b in whole:  # and so does what would only look like an added token
+            folded[a:b] = data[a:b]
+        data = folded
     pieces = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
     which = encoder.number(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
     counts = encoder.lengths[which]

@@ -10,13 +10,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from shopstar.llm import packing, token_files, tokens
 from shopstar.llm.textblocks import text_blocks
 from shopstar.llm.tokens import encode_block, load_tokenizer
 from texts import ODD, documents, prose
 
-TEXTS = ODD + [prose(i, 3 ** (i % 8)) for i in range(120)] + [prose(7, 9000)]
+TEXTS = ODD + [prose(i, 3 ** (i % 8)) for i in range(120)] + [prose(7, 9000), "one <|endoftext|>two"]
 
 
 def path(name):
@@ -31,18 +32,27 @@ def crc(ids):
 def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     pick = random.Random(3)
     signs = ["a", "B", "é", "ß", "'s", "'", "1", "23", ".", ",", " ", "  ", "\n", "\t", " ", "　", "́",
-             "中", "😀", "I", "̇", "Å", "K", "̊", "\v", "\r", "Σ", "İ", "=", "̸", "\x85", "\x1c", "<|endoftext|>", "×", "각"]
+             "中", "😀", "I", "̇", "Å", "K", "̊", "\v", "\r", "Σ", "İ", "=", "̸", "\x85", "\x1c", "<|endoftext|>", "×", "각",
+             "<|EndOfText|>", "<|startoftext|>", "<|endof", "text|>"]
     texts = ["".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(5000)]
-    encoder = load_tokenizer(path(name))
+    encoder, plain = load_tokenizer(path(name)), Tokenizer.from_file(path(name))
     monkeypatch.setattr(tokens, "REMEMBERED", 8000)
     for block in text_blocks([pa.record_batch({"text": texts})], limit=20_000):
         ids, edges = encode_block(encoder, block)
-        whole = encoder.tokenizer.encode_batch(block.rows["text"].to_pylist(), add_special_tokens=False)
+        whole = plain.encode_batch(block.rows["text"].to_pylist(), add_special_tokens=False)
         assert [x.ids for x in whole] == [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:])]
 
 
+@pytest.mark.parametrize("name,token", [("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)])
+def test_the_string_of_an_added_token_is_one_id(name, token):
+    block = next(text_blocks([pa.record_batch({"text": ["one<|endoftext|>two", "<|ENDOFTEXT|>"]})]))
+    ids, edges = encode_block(load_tokenizer(path(name)), block)
+    assert ids[: edges[1]].tolist().count(token) == 1 and edges[1] == 3
+    assert token not in ids[edges[1] :]
+
+
 def test_every_token_lands_once_and_sequences_have_no_gaps(spark):
-    tokenizer = load_tokenizer(path("byte_bpe_50k.json")).tokenizer
+    tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
     pieces = packing.cut_documents(documents(spark, TEXTS), path("byte_bpe_50k.json"), capacity=100, keep_ids=True)
     rows = packing.pack(pieces, capacity=100).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -89,7 +99,7 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_token_files_give_back_every_document(spark, tmp_path):
-    tokenizer = load_tokenizer(path("word_bpe_49k.json")).tokenizer
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     token_files.write_token_files(documents(spark, TEXTS), str(tmp_path / "t"), path("word_bpe_49k.json"))
     start = 0
     rows = token_files.read_documents(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
