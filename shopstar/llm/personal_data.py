@@ -85,7 +85,8 @@ def find_personal_data(docs: DataFrame, most: int = 20_000, precision: float = 0
     """``doc_id``, ``checked`` and ``added`` of every row: arrays of spans with start, end, kind and value.
 
     ``checked`` holds the finds of ``checked_spans``; ``added`` the proposals that overlap none of them and that
-    the model takes for personal data. It learns from at most ``most`` proposals, picked by a hash, and adds
+    the model takes for personal data. It learns from at most ``most`` proposals, up to half of them personal data
+    however rare that is, picked by a hash; its threshold is set on all proposals held out from that. It adds
     nothing if all proposals are alike. A null text counts as empty; repeated rows are searched each.
     """
     scratch, text = Scratch(docs.sparkSession), F.coalesce(F.col("text"), F.lit(""))
@@ -105,8 +106,10 @@ def find_personal_data(docs: DataFrame, most: int = 20_000, precision: float = 0
     proposals = scratch.write(VectorAssembler(inputCols=list(features), outputCol="features").transform(proposals).select(
         "row", "span", "label", "features", F.xxhash64("row", "span").alias("pick")), "proposals")
 
-    sample = scratch.write(proposals.select("label", "features", "pick").orderBy("pick").limit(most), "sample")
-    learned, held_out = sample.filter("pick % 3 != 0"), sample.filter("pick % 3 = 0")
+    held_out, others = proposals.filter("pick % 3 = 0"), proposals.filter("pick % 3 != 0")
+    alike = [others.filter(F.col("label") == label).select("label", "features", "pick").orderBy("pick").limit(most // 2)
+             for label in (0, 1)]
+    learned = scratch.write(alike[0].unionAll(alike[1]), "sample")
     if learned.select("label").distinct().count() < 2:
         return rows.select("doc_id", "checked", F.filter("checked", lambda _: F.lit(False)).alias("added"))
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(learned)

@@ -50,6 +50,16 @@ def test_plain_texts_have_no_personal_data(spark):
     assert personal_data.find_personal_data(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_rare_personal_data_still_teaches_the_model(spark):
+    pick = random.Random(5)
+    texts = [" ".join(f"part{pick.randrange(10**pick.randint(1, 9))}.{pick.choice(['a', 'bcd', 'efghij'])}" for _ in range(300))
+             for _ in range(400)]
+    texts += [f"write to {pick.choice(['ann', 'bob', 'carla'])}{i}@site{i % 7}.org" for i in range(400)]
+    texts.append("write to ann5@siteorg")
+    rows = personal_data.find_personal_data(documents(spark, texts), most=100).filter("size(added) > 0").collect()
+    assert [(r.doc_id, [(s.start, s.end, s.kind) for s in r.added]) for r in rows] == [(800, [(9, 21, "email")])]
+
+
 def test_secrets_of_known_formats_and_hard_values(spark):
     key, run = "AKIA" + "Q7" * 8, "0a1b2c3d" * 4
     texts = {f"é PassWord = '{run}'": ["assign", "hex"], f"x{key} AKIASHORT": ["access"], "token=abc12": [],
