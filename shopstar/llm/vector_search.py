@@ -63,7 +63,8 @@ class Approximations:
         upper = positive @ self.high.T + negative @ self.low.T
         lower = positive @ self.low.T + negative @ self.high.T
         slack = 1 + 1e-9 * np.abs(upper).max(initial=0)  # for rounding in very large products
-        few = min(k + 1, len(self.ids))  # the query itself may be among them
+        own_rows = np.searchsorted(self.ids, query_id, "right") - np.searchsorted(self.ids, query_id)
+        few = min(k + int(own_rows.max(initial=0)), len(self.ids))  # the query itself may be among them
         floor = np.partition(lower, len(self.ids) - few, axis=1)[:, len(self.ids) - few] - slack
         for q in range(len(queries)):
             left = np.flatnonzero(upper[q] + slack >= floor[q])
@@ -87,8 +88,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both inputs have ``vec_id`` and ``code`` as made by ``scaled``. A query is
     never its own result; ties go to the smaller ``vec_id``. Vectors of another
     length than the query's are not compared with it. Rows that repeat a
-    ``vec_id`` are results of their own.
+    ``vec_id`` are results of their own, but one query: the smallest ``code``
+    stands for them.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("code").alias("code"))
     spark, parts = vectors.sparkSession, []
 
     def search(block: list) -> DataFrame:

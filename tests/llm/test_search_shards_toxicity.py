@@ -28,6 +28,13 @@ def test_nearest_vectors_match_scoring_all(spark):
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_repeated_id_is_one_query_and_never_its_own_result(spark):
+    rows = [(0, [9, 9])] * 6 + [(0, [8, 9])] + [(i, [i, 1]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, code array<bigint>").coalesce(1)
+    found = vector_search.nearest(vectors, vectors.filter("vec_id = 0"), 4).collect()
+    assert sorted(map(tuple, found)) == [(0, rank, 9 - rank, 8 * (9 - rank) + 9) for rank in range(1, 5)]
+
+
 def test_smallest_capacity_matches_trying_every_cut():
     random_ = np.random.default_rng(2)
     for shards in (1, 2, 3, 4):
