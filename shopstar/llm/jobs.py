@@ -7,11 +7,12 @@ companions, and returns one row per document, piece or match.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import (credentials, decontamination, line_dedup, packing, personal_data, sharding, similar_texts,
+from shopstar.llm import (credentials, decontamination, line_dedup, merkle, packing, personal_data, sharding, similar_texts,
                           token_files, toxicity, vector_search)
 from shopstar.llm.scratch import Scratch
 
@@ -114,3 +115,20 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *(_count(known, kind) for kind in kinds),
                         F.sha2(_joined(known, kinds), 256).alias("base_sha256"),
                         _joined(F.col("secrets"), [*kinds, "guess"]).alias("spans"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents a hash tree still proves after some texts lost their capitals, with each proof's digest."""
+    text, scratch = F.col("text"), Scratch(spark)
+    digest = lambda shown: merkle.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), shown)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "lang", digest(text).alias("leaf"), F.when(changed, digest(lowered)).alias("changed"))
+    manifest = merkle.build_manifest(docs, "lang", "doc_id", scratch)
+    found = merkle.climb(manifest, F.coalesce("changed", "leaf"), scratch)
+    shown = lambda digest: F.lower(F.hex(digest))
+    root_digest = F.lit(manifest.root and manifest.root.hex())
+    return found.select("doc_id", shown("leaf").alias("leaf"), shown("subroot").alias("subroot"), root_digest.alias("root"),
+                        F.col("proof").alias("proof_sha256"), shown("folded").alias("folded_root"),
+                        (shown("folded") == root_digest).alias("verified"))
