@@ -26,18 +26,22 @@ LEVEL = 1 << 50  # a node's number: its level, then its place within the level
 UPPER = 32       # levels from here on combine groups
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-#: Ascends one level a step. ``folded`` is what the path so far comes to and ``beside`` the digests next to it.
+#: Ascends one level a step, which appends a row: ``folded`` is what the path so far comes to and ``beside`` the
+#: digests next to its last node. The rows of a leaf are put together at the end, so no step carries earlier digests on.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-    SELECT place, parent, slot, claimed AS folded, X'' AS beside FROM {leaves}
+    SELECT place, 0 AS step, parent, slot, claimed AS folded, X'' AS beside FROM {leaves}
     UNION ALL
-    SELECT c.place, n.parent, n.slot,
+    SELECT c.place, c.step + 1, n.parent, n.slot,
            unhex(sha2(lower(hex(concat(substring(n.digests, 1, 32 * c.slot), c.folded,
                                        substring(n.digests, 32 * c.slot + 33)))), 256)),
-           concat(c.beside, substring(n.digests, 1, 32 * c.slot), substring(n.digests, 32 * c.slot + 33))
+           concat(substring(n.digests, 1, 32 * c.slot), substring(n.digests, 32 * c.slot + 33))
     FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT place, folded, sha2(lower(hex(beside)), 256) AS proof FROM climb WHERE parent IS NULL
+SELECT place, max_by(folded, step) AS folded,
+       sha2(lower(hex(aggregate(sort_array(collect_list(struct(step, beside))), X'', (all, s) -> concat(all, s.beside)))), 256)
+       AS proof
+FROM climb GROUP BY place
 """
 
 
