@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import (credentials, decontamination, line_dedup, merkle, packing, personal_data, sharding, similar_texts,
+from shopstar.llm import (credentials, decontamination, filter_audit, line_dedup, merkle, packing, personal_data, sharding, similar_texts,
                           token_files, toxicity, vector_search)
 from shopstar.llm.scratch import Scratch
 
@@ -132,3 +132,28 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", shown("leaf").alias("leaf"), shown("subroot").alias("subroot"), root_digest.alias("root"),
                         F.col("proof").alias("proof_sha256"), shown("folded").alias("folded_root"),
                         (shown("folded") == root_digest).alias("verified"))
+
+
+SPACES = r"[\x20\x09-\x0D]+"
+
+
+def quality_filters() -> dict:
+    """What rejects a text: too few words, too few different ones, many capitals, signs of code or markup."""
+    text = F.col("text")
+    words = F.filter(F.split(text, SPACES), lambda word: word != "")
+    return {
+        "A": F.size(words) < 200,
+        "B": F.size(F.array_distinct(words)) * 100 < F.size(words) * 50,
+        "C": F.length(F.regexp_replace(text, "[^A-Z]+", "")) * 100 > F.length(text) * 2,
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_orders(spark: SparkSession, root: str, files_at_once: int | None = None) -> DataFrame:
+    """What four text filters and the removal of repeated texts (E) take away per source, in each of their orders."""
+    stored = _table(spark, root, "documents").select("doc_id", "text", "source")
+    reader = spark.readStream.schema(stored.schema)
+    reader = reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader.option("maxBytesPerTrigger", 64 << 30)
+    counts = filter_audit.count_masks(reader.parquet(f"{root}/documents.parquet"), _table(spark, root, "labels"), "source",
+                                      quality_filters(), Scratch(spark), stored.count())
+    return filter_audit.audit_orders(counts, "ABCDE")
