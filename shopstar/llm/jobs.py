@@ -154,6 +154,7 @@ def filter_orders(spark: SparkSession, root: str, files_at_once: int | None = No
     stored = _table(spark, root, "documents").select("doc_id", "text", "source")
     reader = spark.readStream.schema(stored.schema)
     reader = reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader.option("maxBytesPerTrigger", 64 << 30)
-    counts = filter_audit.count_masks(reader.parquet(f"{root}/documents.parquet"), _table(spark, root, "labels"), "source",
+    files = f"{root}/documents.parque[t]"  # a stream reads a single file only by a pattern
+    counts = filter_audit.count_masks(reader.parquet(files), _table(spark, root, "labels"), "source",
                                       quality_filters(), Scratch(spark), stored.count())
     return filter_audit.audit_orders(counts, "ABCDE")
