@@ -28,8 +28,6 @@ SEEN = "bucket int, text binary, doc_id bigint, part string, mask int, good int,
 CHANGES = "part string, mask int, good int, toxic int, n bigint"
 NO_ID = (1 << 63) - 1  # documents without an id come after all others
 TEXTS_EACH = 256       # texts that share a key of the state
-STORE, ROCKS = "spark.sql.streaming.stateStore.providerClass", \
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _by_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,8 +38,9 @@ def _by_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             [c.split()[0] for c in SEEN.split(", ")]]
 
 
-def changed_counts(held: pd.DataFrame, new: pd.DataFrame, repeat: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+def changed_counts(held: pd.DataFrame | None, new: pd.DataFrame, repeat: int) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The first document of each text after ``new`` arrived, and what that changes in the counts of masks."""
+    held = new[["text", *FIRST]].head(0) if held is None else held
     ranked = pd.concat([held.assign(old=1), new[["text", *FIRST]].assign(old=0)]).sort_values(
         [*FIRST, "old"], ascending=[True] * len(FIRST) + [False])
     first = ranked.drop_duplicates("text")
@@ -54,9 +53,7 @@ def changed_counts(held: pd.DataFrame, new: pd.DataFrame, repeat: int) -> tuple[
 
 def _update(repeat: int):
     def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"text": [], **{c: [] for c in FIRST}}).astype({"doc_id": "int64", "mask": "int64"})
-        if state.exists:
-            held = pa.ipc.open_stream(state.get[0]).read_pandas()
+        held = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
         for new in batches:
             held, changes = changed_counts(held, new, repeat)
             yield changes
@@ -77,7 +74,8 @@ def count_masks(docs: DataFrame, labels: DataFrame, part: str, filters: dict[str
     text. Copies of a text rank by ``doc_id``, then by part and labels; a null text counts as empty and a null part
     as "". Of several labels of a document the larger counts. ``expected`` is roughly how many texts will come: it
     sets how many keys the state has. A stopped run can be started again on the same folder: the state and the
-    counts of a micro-batch are committed once.
+    counts of a micro-batch are committed once. The state holds about 80 bytes a text; where that outgrows the
+    executors' memory, choose the RocksDB state store in the session.
     """
     text = F.coalesce("text", F.lit(""))
     mask = sum((F.coalesce(fails, F.lit(False)).cast("int") * (1 << i) for i, fails in enumerate(filters.values())), F.lit(0))
@@ -100,13 +98,8 @@ def count_masks(docs: DataFrame, labels: DataFrame, part: str, filters: dict[str
         batch.groupBy(*COUNTED).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{counts}/batch={number}")
 
     spark = scratch.spark
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKS)  # the state may outgrow memory
-    try:
-        query = (changes.writeStream.foreachBatch(keep).outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", f"{scratch.path}/mask-stream").start())
-    finally:
-        spark.conf.set(STORE, before)
+    query = (changes.writeStream.foreachBatch(keep).outputMode("update").trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch.path}/mask-stream").start())
     query.awaitTermination()
     if not query.lastProgress:  # no files, so no batch either
         return spark.createDataFrame([], CHANGES)
