@@ -12,8 +12,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import (credentials, decontamination, filter_audit, line_dedup, merkle, packing, personal_data, sharding, similar_texts,
-                          token_files, toxicity, vector_search)
+from shopstar.llm import (credentials, decontamination, filter_audit, line_dedup, merkle, packing, personal_data,
+                          repeated_passages, sharding, similar_texts, token_files, toxicity, vector_search)
 from shopstar.llm.scratch import Scratch
 
 
@@ -158,3 +158,10 @@ def filter_orders(spark: SparkSession, root: str, files_at_once: int | None = No
     counts = filter_audit.count_masks(reader.parquet(files), _table(spark, root, "labels"), "source",
                                       quality_filters(), Scratch(spark), stored.count())
     return filter_audit.audit_orders(counts, "ABCDE")
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts and a digest of each document after passages of 50 words and more from earlier ones are gone."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    kept = repeated_passages.drop_repeated_passages(docs, Scratch(spark))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
