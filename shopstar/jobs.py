@@ -19,6 +19,7 @@ from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
 from shopstar.plans import analytics, incremental, loads, reports
 from shopstar.sources import api as _api
+from shopstar.sources import rest as _rest
 from shopstar.sources.feeds import read_table as _read_table
 from shopstar.plans.warehouse import Warehouse
 
@@ -290,6 +291,11 @@ def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the REST fetch log -------------------------------------------------------------
 
+def rest_json_source(spark: SparkSession, root: str) -> DataFrame:
+    """Every page in ``page_requests``, fetched with ``server_replies`` standing for the server, one row per attempt."""
+    return _rest.fetch_stored(_read_table(spark, root, "page_requests"), _read_table(spark, root, "server_replies"))
+
+
 def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _api.fetch_outcomes(_read_table(spark, root, "api_responses"))
 

@@ -59,3 +59,22 @@ SELECT request_id, src_pos, TRY_CAST(json_extract(e, '$.id') AS BIGINT) AS id,
        END AS products
 FROM ({_elements('/carts')})
 """
+
+#: Attempts of every requested page against the stored replies, without the open columns request_id and error.
+FETCHED_PAGES_SQL = """
+WITH calls AS (
+    SELECT q.*, n.attempt, r.status, r.body, coalesce(r.wait_ms, 0) AS wait_ms,
+           r.status IS NOT NULL AND r.wait_ms <= 10000 AS received
+    FROM page_requests q CROSS JOIN (SELECT unnest([1, 2, 3]) AS attempt) n
+    LEFT JOIN (SELECT DISTINCT fetch_id, call, wait_ms, status, body FROM server_replies) r
+        ON r.fetch_id = q.fetch_id AND r.call = n.attempt
+), judged AS (
+    SELECT *, received AND status NOT BETWEEN 400 AND 599 AND coalesce(json_valid(body), false) AS ok FROM calls
+)
+SELECT fetch_id, batch_id, endpoint, page, CAST(attempt AS INTEGER) AS attempt,
+       start_at + to_milliseconds(coalesce(sum(least(wait_ms, 10000) + 2000 * attempt) OVER earlier, 0)) AS requested_at,
+       CASE WHEN received THEN status END AS status, CASE WHEN received THEN body END AS body
+FROM judged
+WINDOW earlier AS (PARTITION BY fetch_id ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY NOT coalesce(bool_or(coalesce(ok, false)) OVER earlier, false)
+"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("products", "users", "carts", "api_responses")
+TABLES = ("products", "users", "carts", "api_responses", "page_requests", "server_replies")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

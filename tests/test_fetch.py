@@ -3,50 +3,80 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import time
 
-from shopstar.sources import api
-from shopstar.sources.rest import fetch_responses, fetch_with_retries
+import oracle
+from shopstar import jobs
+from shopstar.sources import api, api_sql
+from shopstar.sources.rest import Reply, attempts, fetch_responses, http_get, is_json
 
+REQUEST = {"fetch_id": 5, "batch_id": 20240101, "endpoint": "/users", "page": 1}
+START = dt.datetime(2024, 1, 1, 12)
 
-class Scripted:
-    """A made-up transport answering from a script of (status, body) replies."""
 
-    def __init__(self, replies):
-        self.replies = list(replies)
+def run(*replies):
+    """Attempts and pauses of one request against made-up replies."""
+    pauses = []
+    rows = list(attempts(REQUEST, lambda request, call: replies[call - 1], START, pauses.append))
+    return [(r["requested_at"] - START).total_seconds() for r in rows], [r["status"] for r in rows], [
+        r["error"] is None for r in rows], pauses
 
-    def __call__(self, url):
-        status, body = self.replies.pop(0)
-        return status, body, None if status == 200 else f"HTTP {status}"
 
+def test_failures_are_repeated_after_two_and_four_seconds():
+    assert run(Reply(500, "x", 300), Reply(None, None, 20), Reply(200, "[]", 5)) == (
+        [0, 2.3, 6.32], [500, None, 200], [False, False, True], [2, 4])
+    assert run(*[Reply(503, "{}", 0)] * 4) == ([0, 2, 6], [503] * 3, [False] * 3, [2, 4])
 
-def test_two_failures_then_success_sleep_two_then_four_seconds():
-    sleeps = []
-    attempts = fetch_with_retries("u", Scripted([(500, "x"), (None, None), (200, "[]")]), sleeps.append)
-    assert [a[0] for a in attempts] == [1, 2, 3] and [a[2] for a in attempts] == [500, None, 200]
-    assert sleeps == [2, 4]
 
+def test_any_json_without_an_error_status_is_a_success():
+    assert run(Reply(302, ' {"a": 1}\n', 10_000))[2] == [True]
+    assert run(Reply(200, "[]", 10_001), Reply(200, "[1", 0), Reply(404, "[]", 0)) == (
+        [0, 12, 16], [None, 200, 404], [False] * 3, [2, 4])
+    valid = ["1", '"x"', "null", "[" + "9" * 5000 + "]", "[1.5e3]"]
+    invalid = [None, "", "[1] ]", "<html>", "NaN", "[" * 100_000]
+    assert [is_json(body) for body in valid + invalid] == [True] * len(valid) + [False] * len(invalid)
 
-def test_three_failures_give_three_error_attempts():
-    sleeps = []
-    attempts = fetch_with_retries("u", Scripted([(503, "x")] * 3), sleeps.append)
-    assert len(attempts) == 3 and all(a[2] == 503 and a[3] for a in attempts) and sleeps == [2, 4]
 
+class Trickle(io.BytesIO):
+    """A made-up reply that sends a byte now and then."""
 
+    status = 200
 
+    def read1(self, size=-1):
+        time.sleep(0.05)
+        return super().read1(1)
 
-def flaky(url):
+
+def test_a_live_reply_has_a_limit_for_all_of_it():
+    assert http_get("u", 2000, lambda url, timeout: Trickle(b"[1]"))[:2] == (200, "[1]")
+    begin = time.monotonic()
+    late = http_get("u", 200, lambda url, timeout: Trickle(b"[" + b" " * 1000))
+    assert (late.status, late.body, late.wait_ms) == (None, None, 200) and time.monotonic() - begin < 2
+
+    def refuse(url, timeout):
+        raise ConnectionRefusedError("made up")
+
+    assert http_get("u", 200, refuse).status is None
+
+
+def test_stored_replies_give_the_same_log_as_sql(spark, small_root):
+    cols, rows = oracle.rows_of_spark(jobs.rest_json_source(spark, small_root).drop("request_id", "error"))
+    sql_cols, sql_rows = oracle.rows_of_sql(oracle.duck(small_root), api_sql.FETCHED_PAGES_SQL)
+    assert oracle.diff(cols, rows, sql_cols, sql_rows) == "" and len(rows) > 60
+
+
+def flaky(request, call):
     # made-up responses: the users page fails for good, the others succeed
-    if "users" in url:
-        return 500, '{"message":"try again later"}', "HTTP 500"
-    return 200, '[{"id": 1, "price": "5.00"}]', None
+    if request["endpoint"] == "/users":
+        return Reply(500, '{"message":"try again later"}', 1)
+    return Reply(200, '[{"id": 1, "price": "5.00"}]', 1)
 
 
-def test_fetch_on_executors_and_failed_endpoints_are_not_loadable(spark):
-    requests = spark.createDataFrame(
-        [(1, 20240101, "/products", 1, "http://shop.example/products"),
-         (2, 20240101, "/users", 1, "http://shop.example/users")],
-        "fetch_id bigint, batch_id bigint, endpoint string, page int, url string")
-    responses = fetch_responses(requests, flaky, sleep=lambda s: None).cache()
+def test_failed_endpoints_are_not_loadable(spark):
+    requests = spark.createDataFrame([(1, 20240101, "/products", 1), (2, 20240101, "/users", 1)],
+                                     "fetch_id bigint, batch_id bigint, endpoint string, page int")
+    responses = fetch_responses(requests, flaky, pause=lambda seconds: None).cache()
     outcomes = {r.endpoint: r for r in api.fetch_outcomes(responses).collect()}
     assert outcomes["/products"].attempts == 1 and outcomes["/products"].record_count == 1
     assert outcomes["/users"].attempts == 3 and not outcomes["/users"].succeeded
