@@ -7,6 +7,8 @@ them is a DataFrame-to-DataFrame function that can be reused on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
 
@@ -17,7 +19,7 @@ from shopstar.operators import models as _models
 from shopstar.operators import sketches as _sketches
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
-from shopstar.plans import analytics, incremental, loads, reports
+from shopstar.plans import analytics, incremental, loads, reports, stored
 from shopstar.sources import api as _api
 from shopstar.sources import rest as _rest
 from shopstar.sources.feeds import read_table as _read_table
@@ -342,6 +344,25 @@ def staged_publish(spark: SparkSession, root: str) -> DataFrame:
     return loads.staged_publish(loads.fresh_store(spark, "publish"), _wh(spark, root).feeds)
 
 
+def _loaded(spark: SparkSession, root: str, name: str) -> loads.WarehouseStore:
+    """A new warehouse with the landed tables loaded into it."""
+    store = loads.fresh_store(spark, name)
+    loads.warehouse_batch_load(store, _wh(spark, root).feeds)
+    return store
+
+
+def stored_order_lookup(spark: SparkSession, root: str, date_from: dt.date | None = dt.date(2025, 11, 1),
+                        date_to: dt.date | None = dt.date(2025, 11, 30), user_ids: list[int] | None = [1],
+                        product_ids: list[int] | None = None, order_ids: list[int] | None = None) -> DataFrame:
+    """Order lines of the published warehouse by date range, customers, products or orders."""
+    return stored.order_lines(_loaded(spark, root, "lookup"), date_from, date_to, user_ids, product_ids, order_ids)
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """All eight dashboard datasets, computed from the published warehouse and published together."""
+    return stored.refresh_dashboard(_loaded(spark, root, "dashboard"))
+
+
 def warehouse_sql(spark: SparkSession, root: str, sql: str = loads.DEFAULT_WAREHOUSE_SQL) -> DataFrame:
     w = _wh(spark, root)
     loads.register_views({"dim_date": w.dim_date, "dim_user": w.dim_user, "dim_product": w.dim_product,

@@ -3,8 +3,8 @@
 Layout under a warehouse root folder:
 
 * ``{table}/v{n}-{token}/``  one immutable version of a dimension table
-* ``fact_orders/``           the fact, partitioned by ``order_month``; each
-                             row carries the ``load_id`` of its append
+* ``fact_orders/load_id={id}/order_month={yyyy-MM}/`` the fact: one folder per
+                             append, with a folder per month inside
 * ``{log}/load_id={id}/``     rows appended to a side table, such as set-aside rows
 * ``_staging/{table}/{token}/`` a batch written with the target types
 * ``_commits/``              append-only commit log (Parquet, written by Spark)
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shopstar.operators.keys import dense_index
 
 COMMIT_SCHEMA = ("table_name STRING, version BIGINT, path STRING, load_id STRING, batch_id BIGINT, "
-                 "rows BIGINT, committed_at TIMESTAMP_NTZ")
+                 "rows BIGINT, last_line_id BIGINT, committed_at TIMESTAMP_NTZ")
 
 DIM_DATE_DDL = (
     "date_key INT, full_date DATE, year SMALLINT, quarter SMALLINT, month SMALLINT, month_name STRING, "
@@ -55,6 +55,10 @@ FACT_ORDERS_DDL = (
 TABLE_DDL = {"dim_date": DIM_DATE_DDL, "dim_user": DIM_USER_DDL, "dim_product": DIM_PRODUCT_DDL,
              "fact_orders": FACT_ORDERS_DDL}
 FACT_STORAGE_DDL = FACT_ORDERS_DDL + ", load_id STRING, order_month STRING"
+# Filters over customers and products let a reader skip files that hold none of those it looks for; their size
+# adapts to the number of different keys. Order ids need none, since files are sorted by them.
+FACT_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.enabled#user_key": "true",
+                "parquet.bloom.filter.enabled#product_key": "true"}
 
 
 def _columns(ddl: str) -> list[str]:
@@ -122,7 +126,8 @@ class WarehouseStore:
         """The newest commit of a table. One row per table is read once and then kept up to date."""
         if self._newest is None:
             newest = self.commits().groupBy("table_name").agg(
-                F.max_by(F.struct("version", "path"), "version").alias("c")).select("table_name", "c.*")
+                F.max_by(F.struct("version", "path"), "version").alias("c"),
+                F.max("last_line_id").alias("last_line_id")).select("table_name", "c.*", "last_line_id")
             self._newest = {r["table_name"]: r.asDict() for r in newest.collect()}
         return self._newest.get(table)
 
@@ -130,11 +135,17 @@ class WarehouseStore:
         latest = self._latest(table)
         return latest["version"] + 1 if latest else 1
 
+    def _entry(self, table: str, path: str = "", load_id: str | None = None, batch_id: int | None = None, rows: int = -1,
+               last_line_id: int | None = None) -> tuple:
+        """The next commit row of a table."""
+        return (table, self._next_version(table), path, load_id, batch_id, rows, last_line_id, dt.datetime.now())
+
     def _commit(self, rows: list[tuple]) -> None:
         """Commit now, or at the end of the surrounding ``together()``. One task writes one file, so all or none."""
-        for row in rows:
-            self._latest(row[0])
-            self._newest[row[0]] = {"version": row[1], "path": row[2]}
+        for table, version, path, *_, last_line_id, _ in rows:
+            before = self._latest(table) or {"last_line_id": None}
+            self._newest[table] = {"version": version, "path": path,
+                                   "last_line_id": max(last_line_id or 0, before["last_line_id"] or 0)}
         if self._pending is not None:
             self._pending.extend(rows)
         elif rows:
@@ -155,8 +166,7 @@ class WarehouseStore:
 
     def record_batches(self, table: str, batch_ids: list[int]) -> None:
         """Record extraction runs applied to ``table``, one commit row each."""
-        version, now = self._next_version(table), dt.datetime.now()
-        self._commit([(table, version, "", None, int(b), 0, now) for b in batch_ids])
+        self._commit([self._entry(table, batch_id=int(b), rows=0) for b in batch_ids])
 
     def recorded_batches(self, table: str) -> DataFrame:
         """Batch ids already committed to ``table``."""
@@ -177,31 +187,41 @@ class WarehouseStore:
         created = []
         for table, ddl in TABLE_DDL.items():
             if not self.exists(table):
-                empty = self.spark.createDataFrame([], ddl)
                 if table == "fact_orders":
-                    self._write_fact(empty, load_id=None, batch_id=None)
+                    self._commit([self._entry(table, f"{self.root}/{table}")])
                 else:
-                    self.publish(table, empty)
+                    self.publish(table, self.spark.createDataFrame([], ddl))
                 created.append(table)
         return created
 
     def read(self, table: str) -> DataFrame:
         """The committed contents of ``table``."""
         if table == "fact_orders":
-            return self._committed(self._stored_fact(), table).select(*_columns(FACT_ORDERS_DDL))
+            return self.read_fact()
         latest = self._latest(table)
         if latest is None:
             raise KeyError(f"table {table} has no committed version")
-        return self.spark.read.schema(TABLE_DDL[table]).parquet(latest["path"])
+        reader = self.spark.read.schema(TABLE_DDL[table]) if table in TABLE_DDL else self.spark.read
+        return reader.parquet(latest["path"])
+
+    def read_fact(self, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+        """The committed order lines, of a date range (both ends included) if given; other months stay unread."""
+        lines = self._stored_fact()
+        for day, after in ((date_from, True), (date_to, False)):
+            if day is not None:
+                month, date = F.col("order_month"), F.col("order_date")
+                lines = lines.where((month >= f"{day:%Y-%m}") & (date >= day) if after
+                                    else (month <= f"{day:%Y-%m}") & (date <= day))
+        return self._committed(lines, "fact_orders").select(*_columns(FACT_ORDERS_DDL))
 
     def _stored_fact(self) -> DataFrame:
-        return self.spark.read.schema(FACT_STORAGE_DDL).parquet(f"{self.root}/fact_orders")
+        return read_if_written(self.spark, FACT_STORAGE_DDL, f"{self.root}/fact_orders")
 
     def append_rows(self, name: str, df: DataFrame) -> None:
         """Append to a side table, such as a report or rows set aside."""
         load_id = uuid.uuid4().hex
         df.write.parquet(f"{self.root}/{name}/load_id={load_id}")
-        self._commit([(name, self._next_version(name), f"{self.root}/{name}", load_id, None, -1, dt.datetime.now())])
+        self._commit([self._entry(name, f"{self.root}/{name}", load_id)])
 
     def read_rows(self, name: str, schema: str) -> DataFrame:
         """The committed rows of a side table."""
@@ -220,28 +240,31 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
     def publish(self, table: str, df: DataFrame, batch_id: int | None = None) -> str:
-        """Write ``df`` as the next version of a dimension table, then commit it."""
+        """Write ``df`` as the next version of a dimension or report table, then commit it."""
         version = self._next_version(table)
         path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
-        conform(df, TABLE_DDL[table]).write.parquet(path)
+        (conform(df, TABLE_DDL[table]) if table in TABLE_DDL else df).write.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._commit([(table, version, path, None, batch_id, rows, dt.datetime.now())])
+        self._commit([self._entry(table, path, batch_id=batch_id, rows=rows)])
         return path
 
-    def _write_fact(self, lines: DataFrame, load_id: str | None, batch_id: int | None) -> int:
-        typed = conform(lines, FACT_ORDERS_DDL)
-        stored = typed.withColumn("load_id", F.lit(load_id).cast("string")).withColumn(
-            "order_month", order_month(F.col("order_date")))
+    def _write_fact(self, lines: DataFrame, batch_id: int | None) -> DataFrame:
+        """Write the lines as a load of their own and commit it with their number and largest id."""
+        load_id = uuid.uuid4().hex
+        path = f"{self.root}/fact_orders/load_id={load_id}"
+        stored = conform(lines, FACT_ORDERS_DDL).withColumn("order_month", order_month(F.col("order_date")))
         # each month gets few files; a month too large for one task is split over several
         (stored.hint("rebalance", "order_month").sortWithinPartitions("order_id", "line_no")
-         .write.mode("append").partitionBy("order_month").parquet(f"{self.root}/fact_orders"))
-        rows = -1 if load_id is None else self._stored_fact().where(F.col("load_id") == load_id).count()
-        self._commit([("fact_orders", self._next_version("fact_orders"), f"{self.root}/fact_orders", load_id, batch_id,
-                       rows, dt.datetime.now())])
-        return rows
+         .write.options(**FACT_FILTERS).partitionBy("order_month").parquet(path))
+        written = self.spark.read.schema(f"{FACT_ORDERS_DDL}, order_month STRING").parquet(path).drop("order_month")
+        rows, last = written.agg(F.count(F.lit(1)), F.max("order_line_id")).first()
+        self._commit([self._entry("fact_orders", f"{self.root}/fact_orders", load_id, batch_id, rows, last)])
+        return written
 
     def last_line_id(self) -> int:
-        return self.read("fact_orders").agg(F.max("order_line_id")).first()[0] or 0
+        """The largest committed line id, from the commit log alone."""
+        latest = self._latest("fact_orders")
+        return (latest and latest["last_line_id"]) or 0
 
     def append_fact(self, lines: DataFrame, batch_id: int | None = None, numbered: bool = False) -> DataFrame:
         """Append lines numbered after the current maximum ``order_line_id``.
@@ -257,9 +280,7 @@ class WarehouseStore:
         if not numbered:
             lines = dense_index(lines.drop("order_line_id"), ["order_id", "line_no"], "order_line_id",
                                 start=self.last_line_id() + 1)
-        load_id = uuid.uuid4().hex
-        self._write_fact(lines, load_id=load_id, batch_id=batch_id)
-        return self._stored_fact().where(F.col("load_id") == load_id).select(*_columns(FACT_ORDERS_DDL))
+        return self._write_fact(lines, batch_id)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, surrogate: str, update_cols: list[str],
