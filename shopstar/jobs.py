@@ -198,7 +198,8 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return _quality.quarantine_cart_lines(w.kept_carts, w.dim_user, w.dim_product)
+    lines = _quality.quarantine_cart_lines(w.kept_carts, w.dim_user, w.dim_product)
+    return loads.fresh_store(spark, "quarantine").written("quarantined_cart_lines", lines)
 
 
 def orphan_cart_references(spark: SparkSession, root: str) -> DataFrame:
@@ -302,16 +303,30 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _api.fetch_outcomes(_read_table(spark, root, "api_responses"))
 
 
+def _decoded(spark: SparkSession, root: str, parse) -> DataFrame:
+    """Rows of the logged bodies; what can't be read goes to the table of quarantined bodies."""
+    decoded = parse(_read_table(spark, root, "api_responses"))
+    loads.fresh_store(spark, "bodies").append_rows(loads.QUARANTINE, decoded.quarantine)
+    return decoded.rows
+
+
 def parse_product_bodies(spark: SparkSession, root: str) -> DataFrame:
-    return _api.parse_product_bodies(_read_table(spark, root, "api_responses")).rows
+    return _decoded(spark, root, _api.parse_product_bodies)
 
 
 def parse_user_bodies(spark: SparkSession, root: str) -> DataFrame:
-    return _api.parse_user_bodies(_read_table(spark, root, "api_responses")).rows
+    return _decoded(spark, root, _api.parse_user_bodies)
 
 
 def parse_cart_bodies(spark: SparkSession, root: str) -> DataFrame:
-    return _api.parse_cart_bodies(_read_table(spark, root, "api_responses")).rows
+    return _decoded(spark, root, _api.parse_cart_bodies)
+
+
+def api_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines that the logged API responses alone give, as stored in a new warehouse."""
+    store = loads.fresh_store(spark, "api-log")
+    loads.load_responses(store, _read_table(spark, root, "api_responses"))
+    return stored.order_lines(store)
 
 
 # -- loading the warehouse ------------------------------------------------------------

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.money import narrow
 from shopstar.operators import quality
-from shopstar.operators.carts import FACT_COLUMNS, dedupe_carts, fact_lines, with_line_ids
+from shopstar.operators.carts import FACT_COLUMNS, LINE_FIELDS, dedupe_carts, fact_lines, with_line_ids
 from shopstar.operators.dimensions import (
     CALENDAR_END, CALENDAR_START, DIM_PRODUCT_COLUMNS, DIM_USER_COLUMNS, build_dim_date, build_dim_product,
     build_dim_user, product_rows_wide, user_rows_wide,
 )
 from shopstar.session import checkpoint_dir
+from shopstar.sources.api import logged_feeds
 from shopstar.sources.feeds import Feeds
 from shopstar.storage.warehouse import TABLE_DDL, WarehouseStore, order_month, upsert
 
@@ -168,6 +169,29 @@ def warehouse_batch_load(store: WarehouseStore, feeds: Feeds, report=print) -> D
     return store.spark.createDataFrame(rows, "table_name STRING, staged_rows BIGINT, rejected_rows BIGINT, published BOOLEAN")
 
 
+QUARANTINE = "quarantined_bodies"
+
+
+def load_responses(store: WarehouseStore, responses: DataFrame, report=print) -> None:
+    """Build the dimensions and order lines from logged API responses and publish them by one commit.
+
+    Bodies that are no valid JSON array and elements without an id go to the table ``quarantined_bodies`` with their
+    endpoint, request and reason. The quality report comes before the commit and is advisory.
+    """
+    store.create_missing()
+    feeds, quarantine = logged_feeds(responses)
+    users = store.stage("dim_user", build_dim_user(feeds.users))
+    products = store.stage("dim_product", build_dim_product(feeds.products))
+    lines = store.stage("fact_orders", fact_lines(dedupe_carts(feeds.carts, fields=LINE_FIELDS), users, products))
+    report("\n".join(f"{r['check']}: {r['violations']} {r['status']}" for r in quality.quality_checks(lines).collect()))
+    with store.together():
+        store.append_rows(QUARANTINE, quarantine)
+        store.publish("dim_date", build_dim_date(store.spark))
+        store.publish("dim_user", users)
+        store.publish("dim_product", products)
+        store.append_fact(lines)
+
+
 def staged_publish(store: WarehouseStore, feeds: Feeds) -> DataFrame:
     """The batch load, reported per table with the version readers now see."""
     result = warehouse_batch_load(store, feeds)

@@ -12,11 +12,14 @@ stays exactly as written (``86.440``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.sources.feeds import Feeds
+
 PRODUCT_SCHEMA = (
     "id BIGINT, title STRING, price STRING, description STRING, category STRING, image STRING, "
     "rating STRUCT<rate: DOUBLE, count: INT>"
@@ -97,14 +100,14 @@ class Decoded:
     quarantine: DataFrame
 
 
-def decode_bodies(responses: DataFrame, endpoint: str, schema: str) -> Decoded:
-    """Status-200 bodies of ``endpoint`` as (request_id, src_pos, record) rows."""
+def decode_bodies(responses: DataFrame, endpoint: str, schema: str, carry: Sequence[str] = ()) -> Decoded:
+    """Status-200 bodies of ``endpoint`` as (request_id, src_pos, r) rows, with the ``carry`` columns of the response."""
     bodies = responses.where((F.col("status") == 200) & (F.col("endpoint") == endpoint)).select(
-        "request_id", json_array_elements(F.col("body")).alias("_elements"))
+        "request_id", *carry, json_array_elements(F.col("body")).alias("_elements"))
     bad_bodies = bodies.where(F.col("_elements").isNull()).select(
         "request_id", F.lit(None).cast("int").alias("src_pos"), F.lit("invalid_json_array").alias("reason"))
-    elements = bodies.select("request_id", F.posexplode("_elements").alias("src_pos", "_text")).select(
-        "request_id", F.col("src_pos").cast("int").alias("src_pos"),
+    elements = bodies.select("request_id", *carry, F.posexplode("_elements").alias("src_pos", "_text")).select(
+        "request_id", *carry, F.col("src_pos").cast("int").alias("src_pos"),
         F.from_json("_text", schema).alias("r"))
     no_id = elements.where(F.col("r.id").isNull()).select(
         "request_id", "src_pos", F.lit("missing_id").alias("reason"))
@@ -142,3 +145,19 @@ def parse_cart_bodies(responses: DataFrame) -> Decoded:
         "request_id", "src_pos", "r.id", F.col("r.userId").alias("user_id"),
         iso_utc_timestamp(F.col("r.date")).alias("order_ts"), F.col("r.products").alias("products"))
     return Decoded(rows, d.quarantine)
+
+
+def logged_feeds(responses: DataFrame) -> tuple[Feeds, DataFrame]:
+    """The three feeds as the logged bodies hold them, and all that was set aside.
+
+    A record's ``batch_id`` is its run, request and place in the body together, so versions of an id have one order
+    however the log is stored.
+    """
+    parts = {endpoint: decode_bodies(responses, endpoint, schema, carry=["batch_id"])
+             for endpoint, schema in (("/products", PRODUCT_SCHEMA), ("/users", USER_SCHEMA), ("/carts", CART_SCHEMA))}
+    version = F.struct("batch_id", "request_id", "src_pos").alias("batch_id")
+    rows = {endpoint: part.rows.select("r.*", version) for endpoint, part in parts.items()}
+    quarantine = [part.quarantine.select(F.lit(endpoint).alias("endpoint"), "*") for endpoint, part in parts.items()]
+    carts = rows["/carts"].withColumn("date", iso_utc_timestamp(F.col("date")))
+    return (Feeds(products=rows["/products"], users=rows["/users"], carts=carts),
+            quarantine[0].unionByName(quarantine[1]).unionByName(quarantine[2]))

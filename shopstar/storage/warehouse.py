@@ -223,6 +223,11 @@ class WarehouseStore:
         df.write.parquet(f"{self.root}/{name}/load_id={load_id}")
         self._commit([self._entry(name, f"{self.root}/{name}", load_id)])
 
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Append to a side table and return these rows as stored."""
+        self.append_rows(name, df)
+        return self.read_rows(name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema))
+
     def read_rows(self, name: str, schema: str) -> DataFrame:
         """The committed rows of a side table."""
         rows = read_if_written(self.spark, f"{schema}, load_id STRING", f"{self.root}/{name}")
