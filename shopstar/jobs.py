@@ -15,11 +15,12 @@ from pyspark.sql import functions as _F
 from shopstar.operators import carts as _carts
 from shopstar.operators.dimensions import build_dim_date as _build_dim_date, product_rows_wide as _product_rows_wide
 from shopstar.operators import history as _history
+from shopstar.operators import identities as _identities
 from shopstar.operators import models as _models
 from shopstar.operators import sketches as _sketches
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
-from shopstar.plans import analytics, incremental, loads, reports, stored
+from shopstar.plans import analytics, incremental, loads, reports, stored, waiting
 from shopstar.sources import api as _api
 from shopstar.sources import rest as _rest
 from shopstar.sources.feeds import read_table as _read_table
@@ -288,6 +289,12 @@ def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return analytics.frequently_bought_together(_wh(spark, root))
 
 
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts joined into persons through shared emails, with each person's orders and revenue."""
+    w, store = _wh(spark, root), loads.fresh_store(spark, "identities")
+    return _identities.customer_identities(w.feeds.users, w.lines(), lambda links: store.stage("links", links))
+
+
 def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.price_sensitivity(_wh(spark, root))
 
@@ -366,6 +373,11 @@ def _loaded(spark: SparkSession, root: str, name: str) -> loads.WarehouseStore:
     return store
 
 
+def load_waiting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every cart line with the run that could load it, once its user and product had arrived."""
+    return waiting.load_waiting_lines(loads.fresh_store(spark, "waiting"), _wh(spark, root).feeds)
+
+
 def stored_order_lookup(spark: SparkSession, root: str, date_from: dt.date | None = dt.date(2025, 11, 1),
                         date_to: dt.date | None = dt.date(2025, 11, 30), user_ids: list[int] | None = [1],
                         product_ids: list[int] | None = None, order_ids: list[int] | None = None) -> DataFrame:

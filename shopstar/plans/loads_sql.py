@@ -40,3 +40,22 @@ WAREHOUSE_SQL_SQL = with_warehouse("""
 SELECT d.year, d.month, count(DISTINCT l.order_id) AS orders, sum(l.revenue) AS revenue
 FROM lines l JOIN dim_date d USING (date_key) GROUP BY 1, 2
 """)
+
+#: Every line with the first run that has its cart, user and product, computed from all runs at once.
+LOAD_WAITING_LINES_SQL = """
+WITH first_carts AS (
+    SELECT id, min(batch_id) AS run FROM carts GROUP BY id
+), kept AS (
+    SELECT DISTINCT c.id, c.batch_id AS run, c.userId, c.products FROM carts c JOIN first_carts f ON c.id = f.id AND c.batch_id = f.run
+), lines AS (
+    SELECT id AS order_id, run, userId, unnest(products).productId AS product_id, unnest(range(1, len(products) + 1)) AS line_no
+    FROM kept
+)
+SELECT order_id, CAST(line_no AS INTEGER) AS line_no, l.run AS arrived_batch_id,
+       CASE WHEN u.run IS NOT NULL AND p.run IS NOT NULL THEN greatest(l.run, u.run, p.run) END AS loaded_batch_id,
+       CASE WHEN u.run IS NULL AND p.run IS NULL THEN 'both' WHEN u.run IS NULL THEN 'user' WHEN p.run IS NULL THEN 'product' END
+       AS missing
+FROM lines l
+LEFT JOIN (SELECT id, min(batch_id) AS run FROM users GROUP BY id) u ON l.userId = u.id
+LEFT JOIN (SELECT id, min(batch_id) AS run FROM products GROUP BY id) p ON l.product_id = p.id
+"""
