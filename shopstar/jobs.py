@@ -17,6 +17,7 @@ from shopstar.operators.dimensions import build_dim_date as _build_dim_date, pro
 from shopstar.operators import history as _history
 from shopstar.operators import identities as _identities
 from shopstar.operators import models as _models
+from shopstar.operators import recommend as _recommend
 from shopstar.operators import sketches as _sketches
 from shopstar.operators import quality as _quality
 from shopstar.operators.keys import dense_index as _dense_index
@@ -426,6 +427,16 @@ def category_from_text(spark: SparkSession, root: str) -> DataFrame:
     return predictions
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten new products per customer; hits on their held-out orders go to the table ``recommendation_hits``."""
+    store = loads.fresh_store(spark, "recommend")
+    stage = lambda df: store.stage("recommend", df)
+    bought = _recommend.purchases(_wh(spark, root).lines(), stage)
+    recommended = stage(_recommend.recommend(bought, stage))
+    store.append_rows("recommendation_hits", _recommend.hits(recommended, bought))
+    return recommended
+
+
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return _models.customer_rfm_scores(_wh(spark, root).lines())
 
