@@ -409,7 +409,8 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return _sketches.approx_top_products(_wh(spark, root).lines())
+    sketch = _sketches.unit_sketch(_wh(spark, root).lines())
+    return _sketches.approx_top_products(loads.fresh_store(spark, "sketch").stage("units", sketch))
 
 
 # -- models ------------------------------------------------------------------------

@@ -128,7 +128,8 @@ SELECT category, count(*) AS products, avg(units) AS avg_units,
 FROM pp GROUP BY 1
 """)
 
-APPROX_TOP_PRODUCTS_SQL = with_warehouse("""
+#: The exact units that ``approx_top_products`` estimates.
+TOP_PRODUCT_UNITS_SQL = with_warehouse("""
 SELECT product_id, CAST(sum(quantity) AS DOUBLE) AS est_units
 FROM lines GROUP BY 1
 HAVING sum(quantity) >= 0.01 * (SELECT sum(quantity) FROM lines)

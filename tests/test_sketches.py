@@ -34,6 +34,16 @@ def test_heavy_hitters_bounds(spark, data_dir):
     lines = Warehouse.from_root(spark, f"{data_dir}/sf0.01").lines()
     units = {r.product_id: r.u for r in lines.groupBy("product_id").agg(F.sum("quantity").alias("u")).collect()}
     total = sum(units.values())
-    got = {r.product_id: r.est_units for r in sketches.approx_top_products(lines).collect()}
+    got = {r.product_id: r.est_units for r in sketches.approx_top_products(sketches.unit_sketch(lines)).collect()}
     assert {p for p, u in units.items() if u >= 0.01 * total} <= set(got)
     assert all(units[p] >= 0.009 * total and abs(e - units[p]) <= 0.001 * total for p, e in got.items())
+
+
+def test_heavy_hitters_bear_returns_and_large_ids(spark):
+    rows = [(i % 3000, 2) for i in range(30000)] + [(i % 3000, -1) for i in range(30000)]  # 10 units a product
+    rows += [(2**62 + 5, 900), (7, -5000), (8, 400)]
+    got = {r.product_id: r.est_units for r in sketches.approx_top_products(sketches.unit_sketch(
+        spark.createDataFrame(rows, "product_id bigint, quantity int"))).collect()}
+    total = sum(q for _, q in rows)
+    assert set(got) == {2**62 + 5, 8}
+    assert abs(got[2**62 + 5] - 900) <= 0.001 * total and abs(got[8] - 410) <= 0.001 * total
