@@ -72,9 +72,8 @@ class FactAppender:
         carts = arrivals.select("id", "userId", "date", F.from_json("products_json", CART_LINES).alias("products"),
                                 "batch_id")
         lines = fact_lines(carts, self.dim_user, self.dim_product)
-        start = self.lines.read().agg(F.max("order_line_id").alias("m")).collect()[0]["m"] or 0
-        numbered = dense_index(lines, ["order_id", "line_no"], "order_line_id", start=start + 1)
-        self.lines.write(numbered.select(*FACT_COLUMNS), epoch)
+        numbered = dense_index(lines, ["order_id", "line_no"], "order_line_id", start=self.lines.last_id() + 1)
+        self.lines.write(numbered.select(*FACT_COLUMNS), epoch, numbered="order_line_id")
 
     def read(self) -> DataFrame:
         """All appended lines."""
