@@ -10,46 +10,61 @@ stretches that advance side by side, as numpy steps.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shopstar.llm.textblocks import ALPHANUMERIC, find_words, hash_words, mix, text_blocks, with_arrays, with_fields
+from shopstar.llm.scratch import Scratch
+from shopstar.llm.textblocks import (ALPHANUMERIC, Words, count_up, find_words, hash_words, mix, same_words, text_blocks,
+                                     with_arrays, with_fields)
 
 STRETCH = 256  # search positions that one lane takes
 TABLE_BITS = 20
+NO_ITEMS = pa.RecordBatch.from_pydict({"item_id": pa.array([0]), "text": pa.array([""])})
 FOUND = {"n_words": T.LongType(), "n_hit": T.LongType(), "hits": T.BinaryType(), "items": T.ArrayType(T.LongType())}
 
 
+@dataclass
+class Items:
+    """The texts of benchmark items end to end, with their words, the words' hashes and each word's item."""
+
+    data: np.ndarray
+    words: Words
+    hashes: np.ndarray
+    items: np.ndarray
+
+
 class Windows:
-    """Search tables for windows that all have the same number of words."""
+    """Search tables for windows that all have the same number of words, given by their first words."""
 
-    def __init__(self, words: np.ndarray, items: np.ndarray):
-        self.length = words.shape[1]
-        self.block = min(2, self.length)
-        ends = self._ending(words, self.length)
+    def __init__(self, items: Items, first: np.ndarray, length: int):
+        self.length = length
+        self.block = min(2, length)
+        ends = self._ending(items.hashes, first + length)
         order = np.argsort(ends, kind="stable")
-        self.words, self.items, self.ends = words[order], items[order], ends[order]
-        farthest = self.length - self.block + 1
+        self.first, self.ends = first[order].astype(np.int32), ends[order]
+        farthest = length - self.block + 1
         self.shift = np.full(1 << TABLE_BITS, farthest, np.int64)
-        for end in range(self.block, self.length + 1):  # later blocks overwrite with shorter jumps
-            self.shift[self._slot(self._ending(words, end))] = self.length - end
+        for end in range(self.block, length + 1):  # later blocks overwrite with shorter jumps
+            self.shift[self._slot(self._ending(items.hashes, first + end))] = length - end
 
-    def _ending(self, words: np.ndarray, end: int) -> np.ndarray:
-        last = words[:, end - 1]
-        return last if self.block == 1 else mix(words[:, end - 2]) + last
+    def _ending(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        last = hashes[ends - 1]
+        return last if self.block == 1 else mix(hashes[ends - 2]) + last
 
     @staticmethod
     def _slot(blocks: np.ndarray) -> np.ndarray:
         return (mix(blocks) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
-    def search(self, words: np.ndarray, texts: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of the position after an occurrence and the number of its window."""
-        blocks = words.copy()
+    def search(self, items: Items, data: np.ndarray, words: Words, hashes: np.ndarray,
+               edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of the position after an occurrence and the first word of its window."""
+        blocks = hashes.copy()
         if self.block == 2:
-            blocks[1:] += mix(words[:-1])
+            blocks[1:] += mix(hashes[:-1])
         lanes, stops = [], []
         for text in np.flatnonzero(np.diff(edges) >= self.length):
             first = np.arange(edges[text] + self.length, edges[text + 1] + 1, STRETCH)
@@ -67,32 +82,33 @@ class Windows:
             at, stop = at[going], stop[going]
         ends = np.concatenate(reached)
         low, high = (np.searchsorted(self.ends, blocks[ends - 1], side) for side in ("left", "right"))
-        which = np.repeat(low, high - low) + _count_up(high - low)
+        first = self.first[np.repeat(low, high - low) + count_up(high - low)]
         ends = np.repeat(ends, high - low)
-        same = np.ones(len(ends), bool)
+        for k in range(self.length):  # hashes rule out most, then the words themselves decide
+            same = hashes[ends - self.length + k] == items.hashes[first + k]
+            ends, first = ends[same], first[same]
         for k in range(self.length):
-            same &= words[ends - self.length + k] == self.words[which, k]
-        return ends[same], which[same]
+            same = same_words(data, words, ends - self.length + k, items.data, items.words, first + k)
+            ends, first = ends[same], first[same]
+        return ends, first
 
 
-def _count_up(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, ... anew for each size."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def build_windows(batch: pa.RecordBatch, length: int) -> list[Windows]:
+def build_windows(batch: pa.RecordBatch, length: int) -> tuple[Items, list[Windows]]:
     """Windows of ``length`` words, and items with fewer words whole, by their number of words."""
-    found: dict[int, list] = {}
+    parts, firsts, bytes_before, words_before = [], {}, 0, 0
     for block in text_blocks([batch]):
         words = find_words(block, ALPHANUMERIC)
-        hashes, edges = hash_words(block, words), np.searchsorted(words.text, np.arange(len(block) + 1))
-        for i, item in enumerate(block.rows.column("item_id").to_pylist()):
-            own = hashes[edges[i] : edges[i + 1]]
-            if len(own):
-                size = min(length, len(own))
-                windows = np.lib.stride_tricks.sliding_window_view(own, size)
-                found.setdefault(size, []).append((windows, np.full(len(windows), item)))
-    return [Windows(*map(np.concatenate, zip(*parts))) for _, parts in sorted(found.items())]
+        counts = words.per_text(len(block))
+        items = np.repeat(block.rows.column("item_id").to_numpy(), counts)
+        parts.append((block.data, words.starts + bytes_before, words.ends + bytes_before, hash_words(block, words), items))
+        for count, end in zip(counts.tolist(), (words_before + np.cumsum(counts)).tolist()):
+            if count:
+                size = min(length, count)
+                firsts.setdefault(size, []).append(np.arange(end - count, end - size + 1))
+        bytes_before, words_before = bytes_before + len(block.data), words_before + len(words.starts)
+    data, starts, ends, hashes, items = map(np.concatenate, zip(*parts))
+    found = Items(data, Words(starts, ends, items), hashes, items)
+    return found, [Windows(found, np.concatenate(first), size) for size, first in sorted(firsts.items())]
 
 
 def benchmark_blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -119,31 +135,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     take no part; items that repeat an id count as one.
 
     The search tables of at most ``most_bytes`` of benchmark text are broadcast
-    at a time. A larger benchmark is searched in as many passes, all in one stage.
+    at a time. A larger benchmark is searched in as many passes, each written before the next one.
     """
     searched = docs.drop(*FOUND)
     schema = with_fields(searched.schema, FOUND)
-    sc = docs.sparkSession.sparkContext
+    sc, scratch = docs.sparkSession.sparkContext, Scratch(docs.sparkSession)
 
-    def search_for(tables: list[Windows]) -> DataFrame:
-        shared = sc.broadcast(tables)
-        return searched.mapInArrow(lambda batches: _search(batches, shared.value), schema)
+    def search_for(batch: pa.RecordBatch) -> DataFrame:
+        shared = sc.broadcast(build_windows(batch, length))
+        return searched.mapInArrow(lambda batches: _search(batches, *shared.value), schema)
 
-    for items in benchmark_blocks(benchmark, most_bytes):
-        searched = search_for(build_windows(items, length))
-    return searched if "hits" in searched.columns else search_for([])
+    for done, batch in enumerate(benchmark_blocks(benchmark, most_bytes)):
+        if done:
+            searched = scratch.write(searched, f"pass{done}")
+        searched = search_for(batch)
+    return searched if "hits" in searched.columns else search_for(NO_ITEMS)
 
 
-def _search(batches: Iterable[pa.RecordBatch], tables: list[Windows]) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterable[pa.RecordBatch], known: Items, tables: list[Windows]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = find_words(block, ALPHANUMERIC)
         hashes, edges = hash_words(block, words), np.searchsorted(words.text, np.arange(len(block) + 1))
         covered, pairs = np.zeros(len(hashes) + 1, np.int64), []
         for table in tables:
-            ends, which = table.search(hashes, words.text, edges)
+            ends, first = table.search(known, block.data, words, hashes, edges)
             np.add.at(covered, ends - table.length, 1)
             np.add.at(covered, ends, -1)
-            pairs.append(np.stack([words.text[ends - 1], table.items[which]], 1))
+            pairs.append(np.stack([words.text[ends - 1], known.items[first]], 1))
         hit = np.cumsum(covered)[:-1] > 0
         items: list[set] = [set() for _ in range(len(block))]
         for text, item in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:

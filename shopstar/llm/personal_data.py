@@ -5,7 +5,9 @@ card and phone numbers. Wider generators propose any number and any word with a
 digit or an @, overlapping each other and those finds. Gradient-boosted trees
 learn from the checked finds what personal data looks like by format and context,
 and a threshold set on held-out proposals for precision decides which further
-spans are added. All of it runs as DataFrame expressions.
+spans are added. All of it runs as DataFrame expressions. The matches of a text
+become rows, whose places and overlaps are running sums and maxima, so that a
+text with many matches takes no more time for each of them.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.scratch import Scratch
@@ -24,11 +26,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBER = r"[0-9(][0-9().\x20-]{5,}[0-9]"
+NUMBER = r"(?<![0-9().\x20-])[).\x20-]*+[0-9(][0-9().\x20-]{5,}[0-9]"  # signs before the number are cut off later
 WORD = r"(?<![^\s])[^\s0-9@]*+[0-9@][^\s]*+"
 KINDS = ["email", "ip", "card", "phone"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-CONTEXT = 24  # characters before a span that count as its context
+CONTEXT = 24  # characters before a span, back to the match before it, that count as its context
+NO_SPANS = "CAST(array() AS array<struct<start:int,end:int,kind:string>>)"
 
 
 def _digits(text: Column) -> Column:
@@ -40,32 +43,52 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d - F.when(d > 9, 9).otherwise(0)) % 10 == 0
 
 
-def spans(text: Column, pattern: str, kind: str) -> Column:
-    """All matches from left to right as structs of start, end (exclusive, in characters), kind and value."""
+def _matches(text: Column, pattern: str, kind: str) -> Column:
+    """All matches from left to right with their kind, the length of the text since the last one, and its end."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string,value:string>>)").alias("found"))
+    return F.transform(F.filter(pairs, lambda pair: pair["value"].isNotNull()), lambda pair: F.struct(
+        F.lit(kind).alias("kind"), F.length(pair["gap"]).alias("gap"), F.right(pair["gap"], F.lit(CONTEXT)).alias("context"),
+        pair["value"].alias("value")))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    matched = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.aggregate(matched, begin, step, lambda done: done["found"])
+def _passes(kind: Column, value: Column) -> Column:
+    """Whether a match meets the check of its kind; proposals have none."""
+    digits = _digits(value)
+    return (F.when(kind == "ip", value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))
+            .when(kind == "card", F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False))
+            .when(kind == "phone", F.length(digits).between(10, 15)).otherwise(True))
 
 
-def checked_spans(text: Column) -> Column:
-    """Personal data that keeps to a format; matches that fail the check of their kind are dropped."""
-    def count(span):
-        return F.length(_digits(span["value"]))
+def _place(rows: DataFrame) -> DataFrame:
+    """One row per match in ``matches`` that passes its check: start, end (exclusive, in characters), kind and more.
 
-    found = [spans(text, EMAIL, "email"),
-             F.filter(spans(text, IP, "ip"), lambda s: s["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-             F.filter(spans(text, CARD, "card"), lambda s: count(s).between(14, 19) & _luhn(_digits(s["value"]))),
-             F.filter(spans(text, PHONE, "phone"), lambda s: count(s).between(10, 15))]
-    return F.concat(*found)
+    ``known`` tells whether it overlaps a span that keeps to a format.
+    """
+    one = rows.select("row", F.posexplode("matches").alias("place", "match")).select("row", "place", "match.*")
+    one = one.repartition("row")  # all windows and groups below keep this partitioning
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    one = one.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
+    one = one.withColumn("value", F.when(F.col("kind") == "number", F.regexp_replace("value", r"^[).\x20-]+", ""))
+                         .otherwise(F.col("value"))).filter(_passes(F.col("kind"), F.col("value")))
+    one = one.withColumn("start", F.col("end") - F.length("value"))
+    # a span meets an exact one if, of those that start before its end, the farthest reaches past its start
+    exact = F.col("kind").isin(KINDS)
+    before = Window.partitionBy("row").orderBy(F.when(exact, F.col("start")).otherwise(F.col("end")), exact).rowsBetween(
+        Window.unboundedPreceding, 0)
+    reach = F.max(F.when(exact, F.col("end"))).over(before)
+    return one.select("row", "start", "end", "kind", "value", "context", (F.coalesce(reach, F.lit(0)) > F.col("start")).alias("known"))
+
+
+def _merge(added: DataFrame) -> DataFrame:
+    """Spans of a row that overlap as one; the surest gives the kind."""
+    before = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.max("end").over(before) <= F.col("start"), F.lit(True))
+    group = F.sum(F.col("apart").cast("int")).over(
+        Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0))
+    return added.withColumn("apart", apart).withColumn("group", group).groupBy("row", "group").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.max_by("kind", F.struct("sure", "kind")).alias("kind"))
 
 
 def _features(value: Column, context: Column) -> dict[str, Column]:
@@ -82,36 +105,41 @@ def _features(value: Column, context: Column) -> dict[str, Column]:
 
 
 def find_personal_data(docs: DataFrame, most: int = 20_000, precision: float = 0.99) -> DataFrame:
-    """``doc_id``, ``checked`` and ``added`` of every row: arrays of spans with start, end, kind and value.
+    """``doc_id``, ``checked`` and ``added`` of every row: arrays of spans with start, end and kind.
 
-    ``checked`` holds the finds of ``checked_spans``; ``added`` the proposals that overlap none of them and that
-    the model takes for personal data. It learns from at most ``most`` proposals, up to half of them personal data
-    however rare that is, picked by a hash; its threshold is set on all proposals held out from that. It adds
-    nothing if all proposals are alike. A null text counts as empty; repeated rows are searched each.
+    ``checked`` holds the finds of exact formats, by kind and then by start; ``added`` the proposals that overlap
+    none of them and that the model takes for personal data, joined where they overlap each other. It learns from
+    at most ``most`` proposals, up to half of them personal data however rare that is, picked by a hash; its
+    threshold is set on all proposals held out from that. It adds nothing if all proposals are alike. A null text
+    counts as empty; repeated rows are searched each.
     """
     scratch, text = Scratch(docs.sparkSession), F.coalesce(F.col("text"), F.lit(""))
     marked = F.when(text.rlike("[0-9@]"), text).otherwise("")  # nothing to find in other texts
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), marked.alias("text")).select(
-        "doc_id", "row", checked_spans(F.col("text")).alias("checked"), F.transform(
-            F.concat(spans(F.col("text"), NUMBER, "number"), spans(F.col("text"), WORD, "word")),
-            lambda s: s.withField("context", F.substr(F.col("text"), F.greatest(s["start"] + 1 - CONTEXT, F.lit(1)),
-                                                      F.least(s["start"], F.lit(CONTEXT))))).alias("proposed"))
-    rows = scratch.write(rows, "spans")
-
-    one = rows.select("row", "checked", F.explode("proposed").alias("span"))
-    meets = F.exists("checked", lambda c: (c["start"] < F.col("span.end")) & (c["end"] > F.col("span.start")))
-    features = _features(F.col("span.value"), F.col("span.context"))
-    proposals = one.select("row", "span", meets.cast("double").alias("label"),
-                           *(column.alias(name) for name, column in features.items()))
+    patterns = dict(zip(KINDS, (EMAIL, IP, CARD, PHONE))) | {"number": NUMBER, "word": WORD}
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), marked.alias("text"))
+    rows = scratch.write(rows.select("doc_id", "row", F.concat(*(
+        _matches(F.col("text"), pattern, kind) for kind, pattern in patterns.items())).alias("matches")), "matches")
+    spans = scratch.write(_place(rows), "spans")
+
+    number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    checked = spans.filter(F.col("kind").isin(KINDS)).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct(number.alias("number"), "start", "end", "kind"))).alias("checked"))
+    checked = checked.withColumn("checked", F.transform("checked", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    rows = rows.select("doc_id", "row").join(checked, "row", "left").withColumn("checked", F.coalesce("checked", F.expr(NO_SPANS)))
+
+    features = _features(F.col("value"), F.col("context"))
+    proposals = spans.filter(~F.col("kind").isin(KINDS)).select(
+        "row", "start", "end", "value", F.col("known").cast("double").alias("label"),
+        F.xxhash64("row", "start", "end", "kind").alias("pick"), *(column.alias(name) for name, column in features.items()))
     proposals = scratch.write(VectorAssembler(inputCols=list(features), outputCol="features").transform(proposals).select(
-        "row", "span", "label", "features", F.xxhash64("row", "span").alias("pick")), "proposals")
+        "row", "start", "end", "value", "label", "features", "pick"), "proposals")
 
     held_out, others = proposals.filter("pick % 3 = 0"), proposals.filter("pick % 3 != 0")
     alike = [others.filter(F.col("label") == label).select("label", "features", "pick").orderBy("pick").limit(most // 2)
              for label in (0, 1)]
     learned = scratch.write(alike[0].unionAll(alike[1]), "sample")
     if learned.select("label").distinct().count() < 2:
-        return rows.select("doc_id", "checked", F.filter("checked", lambda _: F.lit(False)).alias("added"))
+        return rows.select("doc_id", "checked", F.expr(NO_SPANS).alias("added"))
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(learned)
 
     def sure(df: DataFrame) -> DataFrame:
@@ -124,10 +152,10 @@ def find_personal_data(docs: DataFrame, most: int = 20_000, precision: float = 0
         right, total = right + level["right"], total + level["all"]
         if right >= precision * total:
             threshold = level["sure"]
-    kind = (F.when(F.col("span.value").contains("@"), "email").when(F.col("span.value").rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip")
-            .when(F.length(_digits(F.col("span.value"))) >= 13, "card").otherwise("phone"))
-    added = sure(proposals.filter("label = 0")).filter(F.col("sure") >= threshold).select(
-        "row", F.struct("span.start", "span.end", kind.alias("kind"), "span.value").alias("span"))
-    added = added.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("added"))
-    return rows.join(added, "row", "left").select(
-        "doc_id", "checked", F.coalesce("added", F.filter("checked", lambda _: F.lit(False))).alias("added"))
+    value = F.col("value")
+    kind = (F.when(value.contains("@"), "email").when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip")
+            .when(F.length(_digits(value)) >= 13, "card").otherwise("phone"))
+    added = _merge(sure(proposals.filter("label = 0")).filter(F.col("sure") >= threshold).select(
+        "row", "start", "end", "sure", kind.alias("kind")))
+    added = added.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("added"))
+    return rows.join(added, "row", "left").select("doc_id", "checked", F.coalesce("added", F.expr(NO_SPANS)).alias("added"))

@@ -21,10 +21,9 @@ ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_random = np.random.default_rng(20240607)
-_BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_STEP = int(_random.integers(1, 2**61)) * 4 + 3  # odd, so it has an inverse modulo 2**64
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Two primes below 2**31, each with a base: two hashes of 31 bits make one of 62.
+FIELDS = [(2**31 - 1, 1_288_473_911), (2**31 - 19, 1_730_592_647)]
+_powers = [np.ones(1, np.uint32) for _ in range(4)]
 
 
 @dataclass
@@ -92,22 +91,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of the step and of its inverse, modulo 2**64; kept for later blocks."""
-    if len(_powers[0]) <= n:
-        for k, base in enumerate((_STEP, pow(_STEP, -1, 2**64))):
-            steps = np.full(n + 1, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+def _powers_to(n: int) -> list[np.ndarray]:
+    """Powers 0 to n of each base and of its inverse, modulo its prime; kept for later blocks."""
+    steps = [(prime, base) for prime, own in FIELDS for base in (own, pow(own, -1, prime))]
+    for k, (prime, base) in enumerate(steps):
+        while (size := len(_powers[k])) <= n:
+            more = _powers[k][: n + 1 - size] * np.uint64(pow(base, size, prime)) % np.uint64(prime)
+            _powers[k] = np.concatenate([_powers[k], more.astype(np.uint32)])
+    return _powers
 
 
 def hash_words(block: Block, words: Words) -> np.ndarray:
     """A 64-bit hash of each word with A-Z lower-cased; equal words have equal hashes anywhere."""
-    up, down = _powers_to(len(block.data))
-    sums = np.zeros(len(block.data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[block.data]] * up[: len(block.data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])
+    size, powers, parts = len(block.data), _powers_to(len(block.data)), []
+    digits = LOWER[block.data].astype(np.uint64) + np.uint64(1)
+    for k, (prime, _) in enumerate(FIELDS):
+        terms = digits * powers[2 * k][:size]
+        if size > 1 << 24:  # only then could the sums pass 64 bits
+            terms %= np.uint64(prime)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        part = (sums[words.ends] - sums[words.starts]) % np.uint64(prime)
+        parts.append(part * powers[2 * k + 1][words.starts] % np.uint64(prime))
+    return mix(parts[0] << np.uint64(32) | parts[1])
+
+
+def count_up(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... anew for each size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def same_words(data: np.ndarray, words: Words, these: np.ndarray, other: np.ndarray, others: Words,
+               those: np.ndarray) -> np.ndarray:
+    """Whether each of ``these`` words equals its partner among ``those``, byte by byte with A-Z lower-cased."""
+    sizes = words.ends[these] - words.starts[these]
+    same = sizes == others.ends[those] - others.starts[those]
+    sizes = sizes[same]
+    if len(sizes):
+        along = count_up(sizes)
+        equal = (LOWER[data[np.repeat(words.starts[these[same]], sizes) + along]]
+                 == LOWER[other[np.repeat(others.starts[those[same]], sizes) + along]])
+        same[same] = np.logical_and.reduceat(equal, np.cumsum(sizes) - sizes)
+    return same
 
 
 def with_fields(schema, fields: dict):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from shopstar.llm import decontamination, line_dedup, repeats
+from shopstar.llm import decontamination, line_dedup, repeats, similar_texts
 from texts import ODD, documents, prose
 
 ITEMS = [(1, prose(1, 60)), (2, prose(2, 14)), (10, "Three short words"), (11, prose(1, 60)), (12, None), (13, ""),
@@ -94,3 +95,27 @@ def test_a_repeated_hash_is_always_suspected(spark):
     held = repeats.holds(repeats.merged(filters, bits), hashes, bits)
     assert held[550:600].all() and held[990:].all()
     assert held.mean() < 0.2
+
+
+def parity_words():
+    """Two words of 2,048 letters that every polynomial hash modulo 2**64 takes for the same."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_words_that_simple_hashes_confuse_are_told_apart(spark):
+    one, other = parity_words()
+    items = spark.createDataFrame([(1, f"{one} tail")], "item_id bigint, text string")
+    docs = documents(spark, [f"{other} tail", f"{one.upper()} tail"])
+    found = decontamination.find_benchmark_passages(docs, items)
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {0: 0, 1: 2}
+    groups = similar_texts.group_similar(documents(spark, [f"{one} a b c d", f"{other} a b c d"]))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {0: 0, 1: 1}
+
+
+def test_equal_hashes_alone_are_no_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "hash_words", lambda block, words: np.ones(len(words.starts), np.uint64))
+    batch = lambda name, texts: pa.RecordBatch.from_pydict({name: list(range(len(texts))), "text": texts})
+    known = decontamination.build_windows(batch("item_id", ["one two three", "four five six"]), 2)
+    found = next(decontamination._search([batch("doc_id", ["zero ONE two", "two one", "five six"])], *known))
+    assert found.column("n_hit").to_pylist() == [2, 0, 2] and found.column("items").to_pylist() == [[0], [], [1]]

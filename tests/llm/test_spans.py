@@ -44,6 +44,22 @@ def test_checked_spans_match_the_plain_patterns(spark):
         assert not any(a.start < c.end and c.start < a.end for a in row.added for c in row.checked)
 
 
+def test_time_stays_in_proportion_to_the_matches(spark):
+    texts = ["a1 " * 350_000, "(" * 1_000_000, "me@site.org " * 40_000, "1.2.3.4 " * 60_000]
+    started = time.monotonic()
+    rows = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert time.monotonic() - started < 90
+    assert {r.doc_id: len(r.checked) for r in rows} == {0: 0, 1: 0, 2: 40_000, 3: 60_000}
+
+
+def test_added_spans_do_not_overlap(spark):
+    rows = [(1, 0, 5, 0.9, "phone"), (1, 3, 9, 0.95, "email"), (1, 9, 12, 0.9, "ip"), (1, 20, 30, 0.9, "card"),
+            (1, 22, 24, 0.8, "phone"), (1, 26, 28, 0.8, "phone"), (2, 4, 8, 0.9, "ip")]
+    merged = personal_data._merge(spark.createDataFrame(rows, "row bigint, start int, end int, sure double, kind string"))
+    assert sorted((r.row, r.start, r.end, r.kind) for r in merged.collect()) == [
+        (1, 0, 9, "email"), (1, 9, 12, "ip"), (1, 20, 30, "card"), (2, 4, 8, "ip")]
+
+
 def test_plain_texts_have_no_personal_data(spark):
     rows = personal_data.find_personal_data(documents(spark, ["no numbers", None])).collect()
     assert [(r.checked, r.added) for r in rows] == [([], []), ([], [])]
