@@ -3,7 +3,8 @@
 How hard a value is to guess is the least number of guesses over all ways to cut
 it into common words, dates, repeats, keyboard walks and stretches of plain
 brute force, found by dynamic programming. ``password: changeme`` is cheap,
-``password is f7Kq-x02`` is not.
+``password is f7Kq-x02`` is not. Common words are well-known passwords and the
+words that most texts of the corpus itself use.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.llm.textblocks import text_blocks, with_arrays, with_fields
@@ -38,16 +40,25 @@ COMMON = """password admin welcome letmein monkey dragon master login qwerty abc
 shadow secret token hello freedom whatever trustno changeme default example test guest root user access the and you
 that this with from your have are not for was but all can required reset forgotten invalid missing expired correct
 wrong unknown empty none null true false hidden redacted removed stored field name value string""".split()
-RANK = {word: rank for rank, word in enumerate(COMMON, 1)}
+RANKS = {word: rank for rank, word in enumerate(COMMON, 1)}
+LONGEST = 12  # letters of a common word
 ROWS = ["1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./"]
 NEXT_KEYS = {a + b for row in ROWS for a, b in (*zip(row, row[1:]), *zip(row[1:], row))}
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
+DATE = re.compile(r"(?:19|20)\d\d(?:(?P<month>[-/.]?(?:0[1-9]|1[0-2]))(?P<day>[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 SPANS = {"secrets": T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                                               T.StructField("kind", T.StringType())]))}
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that a value takes, by its cheapest cut into segments."""
+def common_words(docs: DataFrame, most: int = 50_000, fewest: int = 10) -> list[str]:
+    """Words of 3 to 12 letters a-z that at least ``fewest`` texts hold, those in most texts first; at most ``most``."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<![a-z])[a-z]{{3,{LONGEST}}}(?![a-z])"), F.lit(0))
+    held = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    held = held.filter(F.col("texts") >= fewest).orderBy(F.desc("texts"), "word").limit(most)
+    return [row["word"] for row in held.collect()]
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
+    """log10 of the guesses that a value takes, by its cheapest cut into segments; ``ranks`` numbers common words."""
     size, lower = len(value), value.lower()
     best = [0.0] + [float("inf")] * size
     repeat = walk = 0  # ends of the runs that position i lies in
@@ -55,27 +66,33 @@ def guess_cost(value: str) -> float:
         def offer(end: int, cost: float) -> None:
             best[end] = min(best[end], best[i] + cost)
 
+        def offer_run(end: int, kinds: int) -> None:
+            # a run may give its last signs to a word; to give up more never pays
+            for stop in range(max(i + 3, end - LONGEST), end + 1):
+                offer(stop, log10(kinds * (stop - i)))
+
         own = value[i]
         offer(i + 1, log10(10 if own.isdigit() else 26 if own.isalpha() else 33))
-        for end in range(i + 3, min(size, i + 12) + 1):
-            if lower[i:end] in RANK:
-                capitals = value[i:end] != lower[i:end]
-                offer(end, log10(RANK[lower[i:end]] + 1) + log10(2) * capitals)
+        for end in range(i + 3, min(size, i + LONGEST) + 1):
+            if rank := ranks.get(lower[i:end]):
+                offer(end, log10(rank + 1) + log10(2) * (value[i:end] != lower[i:end]))
         if date := DATE.match(value, i):
-            offer(date.end(), log10(150 * 12 ** (len(date[0]) > 4) * 31 ** (len(date[0]) > 7)))
+            offer(i + 4, log10(150))
+            if date["month"]:
+                offer(date.end("month"), log10(150 * 12))
+            if date["day"]:
+                offer(date.end("day"), log10(150 * 12 * 31))
         repeat, walk = max(repeat, i + 1), max(walk, i + 1)
         while repeat < size and value[repeat] == own:
             repeat += 1
         while walk < size and lower[walk - 1 : walk + 1] in NEXT_KEYS:
             walk += 1
-        if repeat - i >= 3:
-            offer(repeat, log10(95 * (repeat - i)))
-        if walk - i >= 3:
-            offer(walk, log10(94 * 2 * (walk - i)))
+        offer_run(repeat, 95)
+        offer_run(walk, 94 * 2)
     return best[size]
 
 
-def find_spans(text: str, hardest: float) -> list[tuple[int, int, str]]:
+def find_spans(text: str, hardest: float, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, str]]:
     """Start, end and kind of all secrets, by start and then by the order of kinds."""
     order = {kind: k for k, (kind, *_) in enumerate(FORMATS)} | {"guess": len(FORMATS)}
     found = [(*m.span(), kind) for kind, pattern, group, least in FORMATS for m in pattern.finditer(text)
@@ -89,7 +106,7 @@ def find_spans(text: str, hardest: float) -> list[tuple[int, int, str]]:
         start, end = m.start(m.lastgroup), m.start(m.lastgroup) + len(value)
         before = bisect_right(starts, start)
         covered = before and reach[before - 1] >= end
-        if not covered and len(value) >= 6 and guess_cost(value) >= hardest:
+        if not covered and len(value) >= 6 and guess_cost(value, ranks) >= hardest:
             found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], order[s[2]]))
 
@@ -99,13 +116,18 @@ def find_secrets(docs: DataFrame, hardest: float = 8.0) -> DataFrame:
 
     Kinds are ``assign``, ``access`` and ``hex``, which may overlap, and ``guess`` for
     values after a credential word that none of them covers completely and that
-    take at least 10 ** ``hardest`` guesses. A null text has none.
+    take at least 10 ** ``hardest`` guesses. A null text has none. A column named
+    ``secrets`` is replaced.
     """
+    ranks = dict(RANKS)
+    for word in common_words(docs):
+        ranks.setdefault(word, len(ranks) + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # bounded by the most words that common_words gives
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         for block in text_blocks(batches):
-            spans = [[dict(zip(("start", "end", "kind"), s)) for s in find_spans(text or "", hardest)]
+            spans = [[dict(zip(("start", "end", "kind"), s)) for s in find_spans(text or "", hardest, shared.value)]
                      for text in block.rows.column("text").to_pylist()]
             yield with_arrays(block.rows, {"secrets": pa.array(spans, kind)})
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.llm.repeats import FILTERS, fill, filter_bits, holds, merged
+from shopstar.llm.scratch import Scratch
 from shopstar.llm.textblocks import LOWER, SPACE, Block, Words, hash_words, text_blocks, with_arrays, with_fields
 
+FREQUENT = 100_000  # lines that are broadcast at most
 LINES_EACH = 16  # lines expected per document, for the size of the filters
 COUNTS = {"text": T.StringType(), "n_lines": T.LongType(), "n_dropped": T.LongType()}
 
@@ -51,8 +53,9 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     documents hold stays in the smallest ``doc_id`` only, there as often as it
     occurs. Null text counts as one empty line. Rows that share a ``doc_id`` are
     one document; a row without one is left as it is. Lines are told apart by
-    128-bit hashes.
+    128-bit hashes. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
+    scratch = Scratch(docs.sparkSession)
     bits = filter_bits(docs.count() * LINES_EACH)
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
 
@@ -69,27 +72,34 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
             ids = block.rows.column("doc_id").take(pa.array(lines.text[held]))
             yield pa.RecordBatch.from_pydict({"line": pa.array(keys, pa.binary()), "doc_id": ids})
 
-    suspected = texts.mapInArrow(suspects, T.StructType([T.StructField("line", T.BinaryType()),
-                                                         texts.schema["doc_id"]]))
-    repeated = suspected.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last"))
-    repeated = repeated.filter("keeper < _last").drop("_last")
-    dropped = suspected.join(repeated, "line").filter("doc_id > keeper")
-    dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
+    suspected = scratch.write(texts.mapInArrow(suspects, T.StructType([T.StructField("line", T.BinaryType()),
+                                                                       texts.schema["doc_id"]])), "suspected")
+    repeated = suspected.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
+                                             F.count("*").alias("times")).filter("keeper < last").drop("last")
+    repeated = scratch.write(repeated, "repeated")
+    # All holders of a very frequent line would meet in one task. At most FREQUENT lines can be that frequent, so
+    # these are broadcast, and only the others shuffle.
+    often = F.col("times") > max(10_000, suspected.count() // FREQUENT)
+    marked = suspected.join(F.broadcast(repeated.filter(often).drop("times")), "line", "left")
+    others = marked.filter("keeper IS NULL").drop("keeper").join(repeated.filter(~often).drop("times"), "line")
+    lines = max(docs.columns, key=len) + "_lines"  # longer than any column, so it clashes with none
+    dropped = marked.filter("keeper IS NOT NULL").unionByName(others).filter("doc_id > keeper")
+    dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias(lines))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             starts = np.zeros(len(block), np.int64)
             np.add.at(starts, np.searchsorted(block.offsets, np.flatnonzero(block.data == 10), "right") - 1, 1)
-            lines, texts, gone = starts + 1, [], np.zeros(len(block), np.int64)
-            for i, drop in enumerate(block.rows.column("_lines").to_pylist()):
+            counts, texts, gone = starts + 1, [], np.zeros(len(block), np.int64)
+            for i, drop in enumerate(block.rows.column(lines).to_pylist()):
                 text = block.data[block.offsets[i] : block.offsets[i + 1]].tobytes()
                 if drop:
                     kept = [x for x in text.split(b"\n") if _key(x) not in drop]
-                    gone[i], text = lines[i] - len(kept), b"\n".join(kept)
+                    gone[i], text = counts[i] - len(kept), b"\n".join(kept)
                 texts.append(text)
-            rows = block.rows.drop_columns(["_lines"])
+            rows = block.rows.drop_columns([lines])
             yield with_arrays(rows, {"text": pa.array(texts, pa.binary()).cast(pa.string()),
-                                     "n_lines": pa.array(lines), "n_dropped": pa.array(gone)})
+                                     "n_lines": pa.array(counts), "n_dropped": pa.array(gone)})
 
     return docs.join(dropped, "doc_id", "left").mapInArrow(clean, with_fields(docs.schema, COUNTS))
 

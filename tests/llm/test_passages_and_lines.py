@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shopstar.llm import decontamination, line_dedup, repeats, similar_texts
 from texts import ODD, documents, prose
@@ -87,6 +88,15 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_a_line_of_very_many_documents_and_clashing_columns(spark):
+    texts = [f"the same heading everywhere\nnumber {i} has its own line\n{'shared by two ' + str(i // 2)}" for i in range(10_050)]
+    docs = documents(spark, texts).withColumns({"_lines": F.lit(1), "n_lines": F.lit("x"), "keeper": F.lit(2), "line": F.lit(3)})
+    kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [r.n_dropped for _, r in sorted(kept.items())] == [0, 2] + [1, 2] * 5024
+    assert (kept[7]["_lines"], kept[7].keeper, kept[7].line, kept[7].n_lines) == (1, 2, 3, 3)
+    assert kept[7].text == "number 7 has its own line"
+
+
 def test_a_repeated_hash_is_always_suspected(spark):
     bits = repeats.filter_bits(1000)
     hashes = np.random.default_rng(0).integers(0, 2**63, 1000).astype(np.uint64)

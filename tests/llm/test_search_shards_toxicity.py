@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from shopstar.llm import sharding, toxicity, vector_search
 from texts import ODD, documents, prose
@@ -71,3 +73,25 @@ def test_toxicity_is_learned_and_holds_on_other_texts(spark):
     assert len(scores) == len(texts + ODD)
     assert min(scores[i] for i in range(300, 400, 4)) > max(scores[i] for i in range(300, 400) if i % 4)
     assert toxicity.train(documents(spark, texts), labels.limit(0)).bias == 0
+
+
+def test_learning_follows_the_update_rule():
+    pick, rate, l1, l2 = random.Random(8), 0.5, 0.3, 1.0
+    examples = [(np.array(sorted(pick.sample(range(12), 4))), pick.randrange(2)) for _ in range(60)]
+    z, n, bias = dict.fromkeys(range(13), 0.0), dict.fromkeys(range(13), 0.0), 12
+
+    def weight(i):
+        free = 0 if i == bias else l1
+        if abs(z[i]) <= free:
+            return 0.0
+        return -(z[i] - math.copysign(free, z[i])) / ((1 + math.sqrt(n[i])) / rate + l2)
+
+    for keys, label in examples * 3:
+        own = {i: weight(i) for i in [*keys.tolist(), bias]}
+        slope = 1 / (1 + math.exp(-sum(own.values()))) - label
+        for i, w in own.items():
+            z[i] += slope - (math.sqrt(n[i] + slope**2) - math.sqrt(n[i])) / rate * w
+            n[i] += slope**2
+    model = toxicity.learn(examples, passes=3, rate=rate, l1=l1, l2=l2)
+    assert model.weights[:12] == pytest.approx([weight(i) for i in range(12)], abs=1e-6)
+    assert model.bias == pytest.approx(weight(bias)) and not model.weights[12:].any()

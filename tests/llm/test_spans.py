@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import random
 import re
 import time
@@ -71,9 +73,9 @@ def test_rare_personal_data_still_teaches_the_model(spark):
     texts = [" ".join(f"part{pick.randrange(10**pick.randint(1, 9))}.{pick.choice(['a', 'bcd', 'efghij'])}" for _ in range(300))
              for _ in range(400)]
     texts += [f"write to {pick.choice(['ann', 'bob', 'carla'])}{i}@site{i % 7}.org" for i in range(400)]
-    texts.append("write to ann5@siteorg")
+    texts.append("write to ann5@site1org")
     rows = personal_data.find_personal_data(documents(spark, texts), most=100).filter("size(added) > 0").collect()
-    assert [(r.doc_id, [(s.start, s.end, s.kind) for s in r.added]) for r in rows] == [(800, [(9, 21, "email")])]
+    assert [(r.doc_id, [(s.start, s.end, s.kind) for s in r.added]) for r in rows] == [(800, [(9, 22, "email")])]
 
 
 def test_secrets_of_known_formats_and_hard_values(spark):
@@ -110,6 +112,47 @@ def test_long_runs_are_scored_in_linear_time():
     assert time.process_time() - started < 20
 
 
+def cheapest(value, ranks):
+    """The same cost by trying every segment at every place."""
+    @functools.cache
+    def rest(i):
+        if i == len(value):
+            return 0.0
+        costs = [math.log10(10 if value[i].isdigit() else 26 if value[i].isalpha() else 33) + rest(i + 1)]
+        for end in range(i + 3, len(value) + 1):
+            part = value[i:end]
+            if part.lower() in ranks:
+                costs.append(math.log10(ranks[part.lower()] + 1) + math.log10(2) * (part != part.lower()) + rest(end))
+            if len(set(part)) == 1:
+                costs.append(math.log10(95 * len(part)) + rest(end))
+            if all(a + b in credentials.NEXT_KEYS for a, b in zip(part.lower(), part.lower()[1:])):
+                costs.append(math.log10(188 * len(part)) + rest(end))
+            for form, dates in ((r"(19|20)\d\d", 150), (r"(19|20)\d\d[-/.]?(0[1-9]|1[0-2])", 150 * 12),
+                                (r"(19|20)\d\d[-/.]?(0[1-9]|1[0-2])[-/.]?(0[1-9]|[12]\d|3[01])", 150 * 12 * 31)):
+                if re.fullmatch(form, part):
+                    costs.append(math.log10(dates) + rest(end))
+        return min(costs)
+    return rest(0)
+
+
+def test_the_cost_is_the_least_over_all_cuts():
+    pick, ranks = random.Random(6), {"xylophone": 900, "the": 1, "yes": 20, "reward": 300}
+    parts = ["x", "xx", "xxxx", "Xylophone", "ylophone", "the", "es", "qwerty", "yyy", "rewq", "ward", "2012", "-01", "01",
+             "1999", "3", "999", "!", "K", "7"]
+    values = ["".join(pick.choices(parts, k=pick.randrange(1, 7))) for _ in range(2000)] + ["xxxxylophone", "qwertyyy"]
+    for value in values:
+        assert credentials.guess_cost(value, ranks) == pytest.approx(cheapest(value, ranks)), value
+
+
+def test_words_of_the_corpus_are_cheap_to_guess(spark):
+    # made-up pass phrases: one of words that the texts use, one of words that they don't
+    texts = ["Harbour lantern; velvet. Orchard"] * 12 + ["passphrase: harbour-lantern", "passphrase: hqrbvur-lxntzrn"]
+    assert credentials.common_words(documents(spark, texts))[:4] == ["harbour", "lantern", "velvet", "orchard"]
+    found = credentials.find_secrets(documents(spark, texts)).filter("size(secrets) > 0").collect()
+    assert [r.doc_id for r in found] == [13]
+    assert credentials.find_secrets(documents(spark, texts).limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("easy,hard", [("password", "pzsswqrx"), ("aaaaaaaa", "aqzmtkvb"), ("19991231", "57391842"),
                                        ("asdfghjk", "adhksgfj"), ("Welcome2020", "Wolcqme7391")])
 def test_patterns_make_a_value_cheaper_to_guess(easy, hard):
