@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier document holds too."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """Documents without the lines that an earlier one holds too; those that lose all their text that way go."""
+    kept = line_dedup.drop_repeated_lines(docs).filter(r"n_dropped = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
