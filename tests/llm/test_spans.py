@@ -147,7 +147,7 @@ def test_the_cost_is_the_least_over_all_cuts():
 def test_words_of_the_corpus_are_cheap_to_guess(spark):
     # made-up pass phrases: one of words that the texts use, one of words that they don't
     texts = ["Harbour lantern; velvet. Orchard"] * 12 + ["passphrase: harbour-lantern", "passphrase: hqrbvur-lxntzrn"]
-    assert credentials.common_words(documents(spark, texts))[:4] == ["harbour", "lantern", "velvet", "orchard"]
+    assert credentials.common_words(documents(spark, texts))[:4] == ["harbour", "lantern", "orchard", "velvet"]
     found = credentials.find_secrets(documents(spark, texts)).filter("size(secrets) > 0").collect()
     assert [r.doc_id for r in found] == [13]
     assert credentials.find_secrets(documents(spark, texts).limit(0)).count() == 0
