@@ -202,6 +202,28 @@ def fact_lines(kept_carts: DataFrame, dim_user: DataFrame, dim_product: DataFram
     )
 
 
+def product_sales(kept_carts: DataFrame, dim_user: DataFrame, dim_product: DataFrame,
+                  product_cols: Sequence[str] = ()) -> DataFrame:
+    """Order lines counted by product, discount and quantity: each row stands for ``lines`` equal ones.
+
+    What a line earns follows from these and the price, so lines are counted
+    before they meet the products. A best seller then brings a few rows to the
+    join and to sums per product, however often it was ordered.
+    """
+    carts = _known_user_carts(kept_carts, dim_user).select(
+        discount_pct_for(discount_tier_index(F.col("id"))).alias("discount_pct"), "products")
+    counted = (
+        _exploded(carts, ["discount_pct"]).where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "discount_pct", "raw_quantity").agg(F.count(F.lit(1)).alias("lines"))
+    )
+    quantity = F.coalesce(F.col("raw_quantity"), F.lit(1)).cast("int")
+    revenue = line_prices(F.col("unit_price"), F.col("discount_pct"), quantity)["revenue"]
+    return counted.join(_priced_products(dim_product, product_cols), "product_id", "inner").select(
+        "product_id", "discount_pct", quantity.try_cast("smallint").alias("quantity"),
+        narrow(revenue, 12, 2).alias("revenue"), "lines", *product_cols,
+    )
+
+
 def with_line_ids(lines: DataFrame, start: int | Column = 1) -> DataFrame:
     """Dense ``order_line_id`` from ``start`` in order of (order_id, line_no)."""
     return dense_index(lines, ["order_id", "line_no"], "order_line_id", start=start)

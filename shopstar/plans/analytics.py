@@ -89,9 +89,8 @@ def top_products_per_category(w: Warehouse, k: int = 5) -> DataFrame:
     (WindowGroupLimit) before the shuffle, so a large category never
     ships all its products to one task.
     """
-    per_product = w.lines(product_cols=["category", "title"]).groupBy("product_id", "category", "title").agg(
-        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"))
+    per_product = w.product_sales(["category", "title"]).groupBy("product_id", "category", "title").agg(
+        reports.sold_revenue().alias("revenue"), reports.sold_units().alias("units"))
     rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
     return per_product.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         "category", "rank", "product_id", "title", "revenue", "units").orderBy("category", "rank")
@@ -207,8 +206,8 @@ def frequently_bought_together(w: Warehouse, min_orders: int = 3) -> DataFrame:
 
 def price_sensitivity(w: Warehouse) -> DataFrame:
     """Per category: products, mean units and the price-units correlation."""
-    per_product = w.lines(product_cols=["category", "price"]).groupBy("product_id", "category", "price").agg(
-        F.sum("quantity").cast("bigint").alias("units"))
+    per_product = w.product_sales(["category", "price"]).groupBy("product_id", "category", "price").agg(
+        reports.sold_units().alias("units"))
     x, y = F.col("price").cast("double"), F.col("units").cast("double")
     stats = per_product.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"),

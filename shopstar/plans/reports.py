@@ -65,15 +65,28 @@ def revenue_by_category(w: Warehouse) -> DataFrame:
     )
 
 
+def sold_units() -> Column:
+    """Units over rows of counted sales."""
+    return F.sum(F.col("quantity") * F.col("lines"))
+
+
+def sold_revenue() -> Column:
+    """Exact revenue over rows of counted sales."""
+    return F.sum(F.col("revenue") * F.col("lines").cast("decimal(20,0)")).cast("decimal(22,2)")
+
+
 def per_product(w: Warehouse) -> DataFrame:
     """Line measures per product id: units, revenue, discount sum and count.
 
     Aggregating on the narrow id first keeps catalogue text out of the
     line-level shuffle; attributes join onto one row per product after.
     """
-    return w.lines().groupBy("product_id").agg(
-        F.sum("quantity").alias("_units"), F.sum("revenue").alias("_revenue"),
-        F.sum("discount_pct").alias("_disc_sum"), F.count("discount_pct").alias("_disc_n"))
+    lines = F.col("lines")
+    # the discount sum stays narrow, so that its mean keeps enough digits to round exactly
+    discounts = F.sum(F.col("discount_pct") * lines.cast("decimal(20,0)")).cast("decimal(15,2)")
+    return w.product_sales().groupBy("product_id").agg(
+        sold_units().alias("_units"), sold_revenue().alias("_revenue"), discounts.alias("_disc_sum"),
+        F.sum(F.when(F.col("discount_pct").isNotNull(), lines)).alias("_disc_n"))
 
 
 def _with_product_attrs(w: Warehouse, cols: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators.carts import FACT_COLUMNS, LINE_FIELDS, dedupe_carts, fact_lines, with_line_ids
+from shopstar.operators.carts import FACT_COLUMNS, LINE_FIELDS, dedupe_carts, fact_lines, product_sales, with_line_ids
 from shopstar.operators.dimensions import (
     build_dim_date, build_dim_product, build_dim_user, conform_dim_product, conform_dim_user, product_rows,
     user_rows,
@@ -86,6 +86,10 @@ class Warehouse:
                           user_cols=("user_id", *user_cols), product_cols=product_cols,
                           cart_cols=cart_cols)
 
+    def product_sales(self, product_cols: Sequence[str] = ()) -> DataFrame:
+        """Fact lines counted by product, discount and quantity, for sums per product."""
+        return product_sales(self.kept_carts, self.user_rows, self.product_rows, product_cols)
+
     def dated_lines(self, calendar_cols: Sequence[str], user_cols: Sequence[str] = (),
                     product_cols: Sequence[str] = ()) -> DataFrame:
         """Fact lines joined to the calendar; lines without a calendar day drop out.

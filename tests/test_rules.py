@@ -18,6 +18,7 @@ from shopstar.operators.carts import line_prices
 from shopstar.operators.dimensions import build_dim_date, parse_coordinate, parse_price
 from shopstar.operators.keys import dense_index
 from shopstar.operators.sequences import sequence_within
+from shopstar.plans.reports import per_product
 from shopstar.plans.warehouse import Warehouse
 
 
@@ -158,6 +159,21 @@ def test_fact_lines_follow_the_cart_rules(shop):
     assert lines[(100, 1)].unit_price == Decimal("109.95")
 
 
+def test_counted_sales_sum_up_like_the_lines(spark):
+    """A best seller in many orders comes down to a few rows before it meets the products."""
+    orders = [cart(i, 1, [(1, q), (2, 2), (3, 1)]) for i, q in zip(range(1, 301), [1, None, 2, -3, 0, 40_000] * 50)]
+    w = Warehouse(make_feeds(spark, [product(1, price="19.99"), product(2, price="0.05"), product(3, price="none")],
+                             [user(1)], [*orders, cart(301, 99, [(1, 7)]), cart(302, 1, None)]))
+    sold = w.product_sales().collect()
+    assert len([r for r in sold if r["product_id"] == 1]) <= 7 * 6 and sum(r["lines"] for r in sold) == 600
+    lines = w.lines().collect()
+    for found in per_product(w).collect():
+        own = [r for r in lines if r["product_id"] == found["product_id"]]
+        assert found["_units"] == sum(r["quantity"] or 0 for r in own)
+        assert found["_revenue"] == sum(r["revenue"] or 0 for r in own)
+        assert (found["_disc_sum"], found["_disc_n"]) == (sum(r["discount_pct"] for r in own), 300)
+
+
 def test_quality_rules_fire_on_dirty_lines(shop):
     report = {r.check: (r.violations, r.status) for r in quality.quality_checks(Warehouse(shop).lines(keyed=True)).collect()}
     assert report["Zero quantity rows"] == (1, "WARN")
