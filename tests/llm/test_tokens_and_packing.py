@@ -91,6 +91,37 @@ def test_sum_of_squares_choice_matches_trying_every_gap():
         gaps[sequence] -= size
 
 
+def test_best_fit_matches_trying_every_sequence():
+    pick, capacity, gaps = random.Random(2), 20, []
+    sizes = [pick.randint(1, capacity) for _ in range(400)]
+    for size, (sequence, offset) in zip(sizes, packing.place_tightly(sizes, capacity)):
+        least = min((g for g in gaps if g >= size), default=capacity)
+        gaps += [capacity] * (sequence == len(gaps))
+        assert gaps[sequence] == least and offset == capacity - least
+        gaps[sequence] -= size
+
+
+def test_roomy_sequences_are_filled_anew():
+    sizes = np.sort(np.random.default_rng(3).integers(1, 1025, 20_000))[::-1]
+    sequence, offset = packing.arrange(sizes, 1024)
+    order = np.lexsort((offset, sequence))
+    ends = (offset + sizes)[order]
+    first = np.append(True, np.diff(sequence[order]) > 0)
+    assert (offset[order] == np.where(first, 0, np.append(0, ends[:-1]))).all() and ends.max() <= 1024
+    by_one_rule = 1 + max(s for s, _ in packing.place(sizes.tolist(), 1024))
+    fewest = max(sizes.sum() / 1024, (sizes > 512).sum())  # no two pieces of over half a sequence share one
+    assert len(set(sequence.tolist())) < min(by_one_rule, 1.01 * fewest)
+
+
+def test_pieces_are_packed_in_groups_of_a_fixed_size(spark):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "1 + id % 60 AS length", "id AS ids_crc32")
+    rows = packing.pack(pieces, capacity=60, together=70).collect()
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    assert sorted(r.doc_id for r in rows) == list(range(1000))
+    for (a, start, size), (b, offset, _) in zip(places, places[1:]):
+        assert offset == (start + size if a == b else 0)
+
+
 def test_no_documents(spark, tmp_path):
     none = documents(spark, ["x"]).limit(0)
     assert packing.pack(packing.cut_documents(none, path("byte_bpe_50k.json"))).count() == 0
