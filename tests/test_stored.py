@@ -64,6 +64,12 @@ def test_appends_take_line_ids_from_the_commit_log(store):
     assert again.last_line_id() == store.read("fact_orders").agg(F.max("order_line_id")).first()[0] == 80
 
 
+def test_stored_sales_of_products_equal_those_of_the_feeds(store, feeds):
+    columns = ["product_id", "discount_pct", "quantity", "revenue", "lines", "title"]
+    stored_sales = stored.StoredWarehouse(store).product_sales(["title"])
+    assert rows(stored_sales.select(*columns)) == rows(Warehouse(feeds).product_sales(["title"]).select(*columns))
+
+
 def test_datasets_equal_the_reports_and_change_together(store, feeds):
     first = {r.dataset: (r.rows, r.revenue) for r in stored.refresh_dashboard(store).collect()}
     assert len(first) == 8 and len({revenue for name, (_, revenue) in first.items() if name != "monthly_trend"}) == 1
