@@ -63,3 +63,10 @@ def test_rfm_scores_are_quintiles_one_to_five(spark, small_root):
     rows = jobs.customer_rfm_scores(spark, small_root).collect()
     assert rows and all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in rows)
     assert {r.segment for r in rows} <= {s for s, _ in models.SEGMENTS}
+
+
+def test_customers_at_one_place_all_count_for_the_centre(spark):
+    places = [(0.0, 0.0), (0.0, 0.0), (0.0, 0.0), (4.0, 8.0), (80.0, 90.0)]
+    points = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "user_id LONG, lat DOUBLE, lng DOUBLE")
+    regions = models.user_geo_clusters(points, k=2).collect()
+    assert sorted((r.user_id, r.center_lat, r.center_lng) for r in regions) == [(i, 1.0, 2.0) for i in range(4)] + [(4, 80.0, 90.0)]
