@@ -28,3 +28,15 @@ def test_scans_read_only_needed_columns(spark, small_root):
 def test_recent_orders_is_a_top_k(spark, small_root):
     text = jobs.recent_orders(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "GlobalLimit 200" in text or "Limit 200" in text
+
+
+def test_tasks_take_little_input_unless_the_caller_chose_a_size(spark, small_root):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        for chosen, expected in ((None, "16m"), ("48m", "48m")):
+            spark.conf.set(size, chosen) if chosen else spark.conf.unset(size)
+            jobs.kpis(spark, small_root)
+            assert spark.conf.get(size) == expected
+    finally:
+        spark.conf.set(size, before)
