@@ -65,6 +65,11 @@ def test_rfm_scores_are_quintiles_one_to_five(spark, small_root):
     assert {r.segment for r in rows} <= {s for s, _ in models.SEGMENTS}
 
 
+def test_rfm_scores_read_stored_measures_instead_of_the_lines(spark, small_root):
+    read = jobs.customer_rfm_scores(spark, small_root).inputFiles()
+    assert read and all("/measures/" in file for file in read)
+
+
 def test_customers_at_one_place_all_count_for_the_centre(spark):
     places = [(0.0, 0.0), (0.0, 0.0), (0.0, 0.0), (4.0, 8.0), (80.0, 90.0)]
     points = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "user_id LONG, lat DOUBLE, lng DOUBLE")
