@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shopstar import jobs
+from shopstar.plans.warehouse import Warehouse
 
 
 def plan(df) -> str:
@@ -40,3 +41,8 @@ def test_tasks_take_little_input_unless_the_caller_chose_a_size(spark, small_roo
             assert spark.conf.get(size) == expected
     finally:
         spark.conf.set(size, before)
+
+
+def test_keying_lines_sorts_no_other_attributes(spark, small_root):
+    text = plan(Warehouse.from_root(spark, small_root).lines(keyed=True))
+    assert "Exchange rangepartitioning" in text and "description" not in text and "username" not in text
