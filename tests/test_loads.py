@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import uuid
 from decimal import Decimal
 
@@ -69,6 +70,12 @@ def test_append_numbers_after_the_maximum_and_honours_batch_ids(spark):
     assert s.read("fact_orders").count() == 15
 
 
+def test_an_append_computes_its_lines_once(spark):
+    s = store(spark)
+    loads.append_fact_orders(s, small_feeds(spark), 20240301)
+    assert len(glob.glob(f"{s.root.removeprefix('file:')}/_staging/lines/*")) == 1
+
+
 def test_batch_load_publishes_clean_input_and_doubles_the_fact_when_repeated(spark):
     s = store(spark)
     feeds = small_feeds(spark)
