@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shopstar import jobs
 from shopstar.plans.warehouse import Warehouse
 
@@ -10,6 +12,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def large_dimensions(spark):
+    """Joins are planned as for users and products too many to broadcast."""
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    yield
+    spark.conf.set(size, before)
+
+
 def test_reports_run_without_python_workers(spark, small_root):
     for name in ["revenue_by_month", "product_revenue", "customer_ltv", "kpis", "frequently_bought_together"]:
         text = plan(getattr(jobs, name)(spark, small_root))
@@ -46,3 +58,11 @@ def test_tasks_take_little_input_unless_the_caller_chose_a_size(spark, small_roo
 def test_keying_lines_sorts_no_other_attributes(spark, small_root):
     text = plan(Warehouse.from_root(spark, small_root).lines(keyed=True))
     assert "Exchange rangepartitioning" in text and "description" not in text and "username" not in text
+
+
+def test_carts_travel_to_users_without_their_products(spark, small_root, large_dimensions):
+    nodes = plan(Warehouse.from_root(spark, small_root).lines()).splitlines()
+    by_user = [i for i, node in enumerate(nodes) if "Exchange hashpartitioning(userId" in node]
+    assert by_user
+    for i in by_user:
+        assert "products" not in next(node for node in nodes[i:] if "Project" in node)
