@@ -66,3 +66,7 @@ def test_carts_travel_to_users_without_their_products(spark, small_root, large_d
     assert by_user
     for i in by_user:
         assert "products" not in next(node for node in nodes[i:] if "Project" in node)
+
+
+def test_baskets_are_not_joined_with_themselves(spark, small_root, large_dimensions):
+    assert "SortMergeJoin [order_id" not in plan(jobs.frequently_bought_together(spark, small_root))
