@@ -17,7 +17,10 @@ The rest are compared exactly, first with the smallest of their signature. Membe
 that end up in different components meet once more, by their rarer signatures
 only: as many of the most frequent as similar sets can spare are left out. A
 bitmap of each set then bounds how far two of them differ, and only pairs within
-the bound are formed and compared. Copies are one set throughout.
+the bound are formed and compared. Each signature first compares its members with
+one of them, another one for each signature: near copies, which share many, so
+come together in few comparisons. All pairs are formed only of what is still
+apart. Copies are one set throughout.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ from shopstar.llm.textblocks import SPACE, Block, find_words, hash_words, mix, t
 SIGNATURES_EACH = 1 << 20  # signatures matched in one task, about
 MEMBER_BITS = 27  # size of the filter of sets that share a signature, 16 MB
 PARITY_WORDS = 16  # 64-bit words of a set's bitmap; it tells sets of up to some 2,000 shingles apart
+LARGE_SET = 1024  # sets of this size have a second bitmap of WIDE_WORDS, for up to some 16,000 shingles
+WIDE_WORDS = 128
+FEW = 16  # signatures that a set carries to tell whether a pair has met already
 
 
 @dataclass(frozen=True)
@@ -86,15 +92,15 @@ def set_keys(sets: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
-def parities(sets: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def parities(sets: np.ndarray, edges: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """A bitmap per set: each bit tells whether an odd number of its shingles fall on it.
 
     Two bitmaps differ in at most as many bits as the sets have shingles that only one holds.
     """
-    bits = np.zeros((len(edges) - 1) * PARITY_WORDS, np.uint64)
+    bits = np.zeros((len(edges) - 1) * words, np.uint64)
     owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    word = (sets % np.uint64(PARITY_WORDS)).astype(np.int64)
-    np.bitwise_xor.at(bits, owner * PARITY_WORDS + word, np.uint64(1) << (sets // np.uint64(PARITY_WORDS) % np.uint64(64)))
+    word = (sets % np.uint64(words)).astype(np.int64)
+    np.bitwise_xor.at(bits, owner * words + word, np.uint64(1) << (sets // np.uint64(words) % np.uint64(64)))
     return bits
 
 
@@ -223,10 +229,10 @@ def match(docs: DataFrame, buckets: int, words_each: int, alike: Similarity) ->
 
 
 def sets_of(docs: DataFrame, members: np.ndarray, words_each: int, alike: Similarity) -> DataFrame:
-    """``key``, ``shingles``, ``parity`` and ``least`` (signatures shared with any similar set) of the sets that a
-    filter holds.
+    """``key``, ``shingles``, ``parity``, ``wide`` and ``least`` (signatures shared with any similar set) of the sets
+    that a filter holds.
 
-    A few others are among them.
+    A few others are among them. ``wide``, the second bitmap, is empty for sets that are not large.
     """
     shared = docs.sparkSession.sparkContext.broadcast(members)
 
@@ -238,13 +244,17 @@ def sets_of(docs: DataFrame, members: np.ndarray, words_each: int, alike: Simila
             own = [sets[edges[k] : edges[k + 1]] for k in first[held]]
             ends, flat = np.cumsum([0, *map(len, own)]), np.concatenate([sets[:0], *own])
             words = np.arange(len(ends)) * PARITY_WORDS
+            large = np.diff(ends) >= LARGE_SET
+            wide = np.cumsum(np.append(0, large * WIDE_WORDS))
+            of_large = parities(flat[np.repeat(large, np.diff(ends))], np.append(0, np.cumsum(np.diff(ends)[large])), WIDE_WORDS)
             yield pa.RecordBatch.from_pydict({
                 "key": pa.array(keys[held]), "least": pa.array(signatures(flat, ends, alike)[2]),
                 "parity": pa.ListArray.from_arrays(pa.array(words, pa.int32()), pa.array(parities(flat, ends).view(np.int64))),
+                "wide": pa.ListArray.from_arrays(pa.array(wide, pa.int32()), pa.array(of_large.view(np.int64))),
                 "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))})
 
-    found = docs.mapInArrow(collect, "key bigint, least bigint, parity array<bigint>, shingles array<bigint>")
-    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("least", "parity", "shingles")))
+    found = docs.mapInArrow(collect, "key bigint, least bigint, parity array<bigint>, wide array<bigint>, shingles array<bigint>")
+    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("least", "parity", "wide", "shingles")))
 
 
 def member_filter(keys: DataFrame) -> np.ndarray:
@@ -319,13 +329,48 @@ def _rarest(members: DataFrame, least: DataFrame) -> DataFrame:
     return ranked.join(least, "key").filter("rank >= least").select(members.columns)
 
 
-def _apart(members: DataFrame, alike: Similarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of members of a signature in different components whose bitmaps allow them to be similar."""
-    other = members.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("key", "root", "size", "parity")))
+def _several_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their ``root``, of the signatures whose members are in different components."""
+    rooted = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    ends = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return rooted.join(ends.filter("low < high"), "signature", "left_semi")
+
+
+def _one_each(members: DataFrame) -> DataFrame:
+    """One member of each signature, out of the component that most of its members are in.
+
+    It is picked by a hash, so that a set meets different ones by its signatures.
+    """
+    by_root = members.groupBy("signature", "root").agg(
+        F.count("*").alias("often"), F.min_by("key", F.xxhash64("key", "signature")).alias("key"))
+    picked = by_root.groupBy("signature").agg(F.max_by("key", "often").alias("key"))
+    return members.join(picked, ["signature", "key"], "left_semi")
+
+
+def _with_few(members: DataFrame) -> DataFrame:
+    """Members with ``few``, the smallest signatures of their set."""
+    own = members.groupBy("key").agg(F.slice(F.array_sort(F.collect_set("signature")), 1, FEW).alias("few"))
+    return members.join(own, "key")
+
+
+def _apart(members: DataFrame, others: DataFrame, alike: Similarity) -> DataFrame:
+    """Pairs ``a``, ``b`` of a member and another one of its signature, in different components, whose bitmaps allow
+    them to be similar.
+
+    Where both sides are all members, they come ``_with_few``: a pair is then formed once, not by each of the many
+    signatures that both have. It is left to a smaller one if both carry that.
+    """
+    other = others.select("signature", *(F.col(c).alias(f"other_{c}") for c in others.columns if c != "signature"))
+    most = (F.col("size") + F.col("other_size")) * (100 - alike.percent)
     bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
-    near = bits * (100 + alike.percent) <= (F.col("size") + F.col("other_size")) * (100 - alike.percent)
-    pairs = members.join(other, "signature").filter("key < other_key AND root != other_root").filter(near)
-    return pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+    wide = F.aggregate(F.zip_with("wide", "other_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    both_large = (F.col("size") >= LARGE_SET) & (F.col("other_size") >= LARGE_SET)
+    near = (bits * (100 + alike.percent) <= most) & (~both_large | (wide * (100 + alike.percent) <= most))
+    if "few" in members.columns:
+        met = F.array_min(F.array_intersect("few", "other_few"))
+        near &= (F.col("key") < F.col("other_key")) & (F.coalesce(met, "signature") >= F.col("signature"))
+    pairs = members.join(other, "signature").filter("root != other_root").filter(near)
+    return pairs.select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
 
 
 def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -359,16 +404,18 @@ def group_similar(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
     links = scratch.write(similar(pairs, sets, alike), "links")
     roots = scratch.write(components(links, scratch, "first"), "roots")
 
-    # members of a signature that are not in one component yet are compared with each other too
-    members = shared.join(first.filter("members > 2"), "signature").join(roots, "key", "left").select(
-        "signature", "key", "a", F.coalesce("root", "key").alias("root"))
-    apart = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    members = members.join(apart.filter("low < high"), "signature").filter("key > a").select("signature", "key", "root")
-    bitmaps = sets.select("key", F.size("shingles").alias("size"), "parity")
+    # members of a signature that are not in one component yet are compared with another one of them, then with all
+    members = shared.join(first.filter("members > 2"), "signature").filter("key > a").select("signature", "key")
+    members = _several_roots(members, roots).select("signature", "key")
+    bitmaps = sets.select("key", F.size("shingles").alias("size"), "parity", "wide")
     members = scratch.write(_rarest(_with_enough(members, least), least).join(bitmaps, "key"), "members")
-    more = scratch.write(similar(_apart(members, alike), sets, alike), "more")
-    if more.head():
-        roots = components(links.unionAll(more), scratch, "all")
+    for name in ("one", "another", "all"):
+        left = _several_roots(members, roots)
+        left, others = (_with_few(left),) * 2 if name == "all" else (left, _one_each(left))
+        more = scratch.write(similar(_apart(left, others, alike).distinct(), sets, alike), f"more-{name}")
+        if more.head():
+            links = links.unionAll(more)
+            roots = scratch.write(components(links, scratch, name), f"roots-{name}")
 
     # keys lead back to documents: the smallest id of all copies in a component names it
     rooted = sizes.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))

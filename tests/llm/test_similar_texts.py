@@ -88,3 +88,25 @@ def test_a_long_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(300, 200), (200, 250)], "a bigint, b bigint")
     roots = dict(map(tuple, similar_texts.components(links, Scratch(spark), "chain").collect()))
     assert roots == {i: 0 for i in range(101)} | {i: 200 for i in (200, 250, 300)}
+
+
+def test_sets_that_share_many_signatures_are_paired_once(spark):
+    alike, sets = similar_texts.Similarity(80), 12
+    rows = [(s, key, key, 10, [0] * similar_texts.PARITY_WORDS, []) for key in range(sets) for s in range(40) if s % 13 != key]
+    members = spark.createDataFrame(rows, "signature bigint, key bigint, root bigint, size int, parity array<bigint>, wide array<bigint>")
+    few = similar_texts._with_few(members)
+    pairs = similar_texts._apart(few, few, alike).collect()  # any two of them share 34 signatures or more
+    assert sorted(map(tuple, pairs)) == [(a, b) for a in range(sets) for b in range(a + 1, sets)]
+
+
+def test_a_second_bitmap_tells_large_sets_apart():
+    random_ = np.random.default_rng(7)
+    sets = [np.unique(random_.integers(0, 2**63, 6000).astype(np.uint64)) for _ in range(2)]
+    ends = np.cumsum([0, *map(len, sets)])
+
+    def differ(words):
+        a, b = np.split(similar_texts.parities(np.concatenate(sets), ends, words), 2)
+        return int(np.bitwise_count(a ^ b).sum())
+
+    most = similar_texts.Similarity(80).difference(ends[-1])
+    assert differ(similar_texts.PARITY_WORDS) <= most < differ(similar_texts.WIDE_WORDS) <= ends[-1]
